@@ -43,7 +43,7 @@ def newest_batches(fetches: DataFrame) -> DataFrame:
     """
     newest = fetches.groupBy("symbol").agg(
         F.max(F.struct("fetched_at", "fetch_id")).alias("_newest"))
+    # A batch is its fetch_id: all of its rows belong to it, whatever their stamp.
     return (fetches.join(newest, "symbol")
-            .where((F.col("fetch_id") == F.col("_newest.fetch_id"))
-                   & F.col("fetched_at").eqNullSafe(F.col("_newest.fetched_at")))
+            .where(F.col("fetch_id") == F.col("_newest.fetch_id"))
             .drop("_newest"))

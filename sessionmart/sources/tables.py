@@ -31,3 +31,13 @@ def session_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
         read_table(spark, data_dir, "session_timestamp"),
         read_table(spark, data_dir, "session_transaction"),
     )
+
+
+def stream_source_path(data_dir: str, name: str) -> str:
+    """A path for a file-stream source over table ``name``.
+
+    A file stream needs a directory or a glob; the one-character class
+    ``[t]`` turns the table's own path into a glob that matches just that
+    file or folder, so new parts landed there are picked up as they come.
+    """
+    return f"{table_path(data_dir, name)[:-1]}[t]"
