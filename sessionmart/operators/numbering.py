@@ -79,14 +79,15 @@ def _summarize(batches):
 
 
 def partition_offsets(summary) -> dict[int, int]:
-    """For each partition, the rows of its first group held by earlier partitions."""
+    """Per partition, the rows of its first group held by earlier partitions (non-zero only)."""
     offsets: dict[int, int] = {}
     carry_key, carry_rows = None, 0
     for row in sorted(summary, key=lambda r: r["part"]):
         if not row["rows"]:
             continue
         offset = carry_rows if row["first_key"] == carry_key else 0
-        offsets[row["part"]] = offset
+        if offset:
+            offsets[row["part"]] = offset
         if row["first_key"] == row["last_key"]:
             carry_rows = offset + row["rows"]
         else:
@@ -95,7 +96,7 @@ def partition_offsets(summary) -> dict[int, int]:
     return offsets
 
 
-def _numberer(offsets: dict[int, int], names: list[str], seq_name: str):
+def _numberer(offsets, names: list[str], seq_name: str):
     def number(batches):
         carry_key, carry_rows, started = None, 0, False
         for batch in batches:
@@ -105,7 +106,7 @@ def _numberer(offsets: dict[int, int], names: list[str], seq_name: str):
             keys = _keys(batch)
             if not started:
                 carry_key = keys[0]
-                carry_rows = offsets.get(batch.column(_PART)[0].as_py(), 0)
+                carry_rows = offsets.value.get(batch.column(_PART)[0].as_py(), 0)
                 started = True
             idx = np.arange(n)
             is_new = np.empty(n, dtype=bool)
@@ -123,13 +124,15 @@ def _numberer(offsets: dict[int, int], names: list[str], seq_name: str):
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
-                name: str = "seq") -> DataFrame:
+                name: str = "seq", num_partitions: int | None = None) -> DataFrame:
     """``df`` with ``name`` = 1, 2, 3, ... within each ``partition_by`` group in ``order``.
 
     ``order`` should make the order total; rows that tie on every order
     column get consecutive numbers in an unspecified order.  Null group keys
     form one group.  Without ``partition_by`` the whole frame is numbered,
-    which gives each row its position in a global sort.
+    which gives each row its position in a global sort.  ``num_partitions``
+    sets the range partitions (default: ``spark.sql.shuffle.partitions``);
+    size it so one partition fits a task.
     """
     spark = df.sparkSession
     shared_folder(spark)  # checkpoint() writes there
@@ -138,12 +141,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[s
              if partition_by else F.lit(""))
     sort_cols = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
     staged = (df.withColumn(_GROUP, group)
-              .repartitionByRange(*sort_cols)
+              .repartitionByRange(*([num_partitions] if num_partitions else []), *sort_cols)
               .sortWithinPartitions(*sort_cols)
               .checkpoint(eager=True)
               .withColumn(_PART, F.spark_partition_id()))
     summary = staged.select(_PART, _GROUP).mapInArrow(_summarize, _SUMMARY_SCHEMA).collect()
-    offsets = partition_offsets([r.asDict() for r in summary])
+    # Offsets exist only where a group continues from an earlier partition:
+    # at most one per partition, shipped once per executor.
+    offsets = spark.sparkContext.broadcast(partition_offsets([r.asDict() for r in summary]))
     names = list(df.columns)
     out_schema = T.StructType(list(df.schema.fields) + [T.StructField(name, T.IntegerType(), True)])
     return staged.mapInArrow(_numberer(offsets, names, name), out_schema)

@@ -8,11 +8,14 @@ timestamp row, so a payment of a session without a timestamp is never
 counted.  No table is deduplicated: repeated rows multiply.
 
 ``join_left_chain`` builds the flat rows.  The aggregate queries instead use
-``session_facts``, which holds the same rows in compact form: each input is
-first collapsed per session with partial (map-side) aggregation, and every
-fact row carries the number of flat rows it stands for.  Repeated rows
-therefore never multiply inside a join, and a session or user holding a large
-share of the data is reduced before any shuffle.
+``session_facts``, which holds the same rows in compact form: payments are
+collapsed per session and timestamps per (session, ts) with partial
+(map-side) aggregation, and every fact row carries the number of flat rows
+it stands for.  A channel row therefore meets at most one row per distinct
+start time of its session, so repeated rows never multiply inside the join,
+and copies of a busy session are reduced before any shuffle.  The channel
+table, the largest, is shuffled once, straight into the join; a session
+holding a large share of it is split by adaptive execution's skew handling.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ def net_amount(refunded: str = "refunded", amount: str = "amount"):
 def session_facts(channels: DataFrame, timestamps: DataFrame, transactions: DataFrame) -> DataFrame:
     """``join_left_chain`` in compact, weighted form.
 
-    One row per distinct (sessionid, userid, channel, ts) combination, with
+    One row per channel row and distinct start time of its session, with
 
     * ``weight``: how many flat rows share these values apart from payments,
     * ``gross``: the sum of those flat rows' non-null amounts (null if none),
@@ -72,12 +75,10 @@ def session_facts(channels: DataFrame, timestamps: DataFrame, transactions: Data
         F.count("amount").alias("amount_rows"),
     )
     starts = timestamps.groupBy("sessionid", "ts").agg(F.count(F.lit(1)).alias("ts_rows"))
-    owners = channels.groupBy("sessionid", "userid", "channel").agg(
-        F.count(F.lit(1)).alias("channel_rows"))
 
     timed = starts.join(payments, "sessionid", "left")
-    joined = owners.join(timed, "sessionid", "left")
-    weight = F.col("channel_rows") * F.coalesce(F.col("ts_rows"), F.lit(1))
+    joined = channels.join(timed, "sessionid", "left")
+    weight = F.coalesce(F.col("ts_rows"), F.lit(1))
     return joined.select(
         "userid", "sessionid", "channel", "ts",
         weight.alias("weight"),

@@ -51,4 +51,4 @@ def test_partition_offsets_carry_a_group_across_partitions():
         {"part": 3, "rows": 3, "first_key": "b", "last_key": "c", "last_rows": 1},
         {"part": 4, "rows": 2, "first_key": "d", "last_key": "d", "last_rows": 2},
     ]
-    assert partition_offsets(summary) == {0: 0, 1: 2, 3: 6, 4: 0}
+    assert partition_offsets(summary) == {1: 2, 3: 6}
