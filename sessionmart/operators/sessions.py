@@ -9,10 +9,10 @@ counted.  No table is deduplicated: repeated rows multiply.
 
 ``join_left_chain`` builds the flat rows.  The aggregate queries instead use
 ``session_facts``, which holds the same rows in compact form: payments are
-collapsed per session and timestamps per (session, ts) with partial
-(map-side) aggregation, and every fact row carries the number of flat rows
-it stands for.  A channel row therefore meets at most one row per distinct
-start time of its session, so repeated rows never multiply inside the join,
+collapsed per session and timestamps per session (or per session and
+month) with partial (map-side) aggregation, and every fact row carries the
+number of flat rows it stands for.  A channel row therefore meets at most
+one row per month of its session, so repeated rows never multiply inside the join,
 and copies of a busy session are reduced before any shuffle.  The channel
 table, the largest, is shuffled once, straight into the join; a session
 holding a large share of it is split by adaptive execution's skew handling.
@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionmart.functions.dates import month_label
 from sessionmart.schemas import MONEY
 
 
@@ -55,10 +56,11 @@ def net_amount(refunded: str = "refunded", amount: str = "amount"):
             .otherwise(F.lit(0).cast(MONEY)))
 
 
-def session_facts(channels: DataFrame, timestamps: DataFrame, transactions: DataFrame) -> DataFrame:
+def session_facts(channels: DataFrame, timestamps: DataFrame, transactions: DataFrame,
+                  by_month: bool = False) -> DataFrame:
     """``join_left_chain`` in compact, weighted form.
 
-    One row per channel row and distinct start time of its session, with
+    One row per channel row and timestamp group of its session, with
 
     * ``weight``: how many flat rows share these values apart from payments,
     * ``gross``: the sum of those flat rows' non-null amounts (null if none),
@@ -67,20 +69,25 @@ def session_facts(channels: DataFrame, timestamps: DataFrame, transactions: Data
     * ``paid``: whether any of them has a non-null amount.
 
     Summing ``gross`` and ``net`` and OR-ing ``paid`` over any grouping gives
-    exactly what the flat rows would give.
+    exactly what the flat rows would give.  Timestamps are grouped per
+    session, or per session and calendar month (column ``month``) when
+    ``by_month`` is set.  Grouped per session only, every aggregate and join
+    shares one hash partitioning on ``sessionid``, so each input is shuffled
+    once.
     """
     payments = transactions.groupBy("sessionid").agg(
         F.sum("amount").alias("amount_sum"),
         F.sum(net_amount()).alias("net_sum"),
         F.count("amount").alias("amount_rows"),
     )
-    starts = timestamps.groupBy("sessionid", "ts").agg(F.count(F.lit(1)).alias("ts_rows"))
+    grain = [month_label("ts").alias("month")] if by_month else []
+    starts = timestamps.groupBy("sessionid", *grain).agg(F.count(F.lit(1)).alias("ts_rows"))
 
     timed = starts.join(payments, "sessionid", "left")
     joined = channels.join(timed, "sessionid", "left")
     weight = F.coalesce(F.col("ts_rows"), F.lit(1))
     return joined.select(
-        "userid", "sessionid", "channel", "ts",
+        "userid", "sessionid", "channel", *(["month"] if by_month else []),
         weight.alias("weight"),
         (F.col("amount_sum") * weight).alias("gross"),
         F.when(F.col("amount_rows").isNull(), F.lit(0).cast(MONEY))

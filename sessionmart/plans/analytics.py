@@ -24,13 +24,16 @@ from sessionmart.schemas import MONEY_TOTAL
 
 def _first_key() -> Column:
     """A session row's earliest place: ts (null last), sessionid, channel (null last)."""
-    return order_key(*asc_nulls_last("first_ts"), F.col("sessionid"), *asc_nulls_last("channel"))
+    return order_key(F.col("first_ts").isNull().alias("untimed"), F.col("first_ts").alias("ts"),
+                     F.col("sessionid"), F.col("channel").isNull().alias("no_channel"),
+                     F.col("channel"))
 
 
 def _last_key() -> Column:
     """A session row's latest place; untimed sessions sort after all timed ones."""
-    return order_key(F.col("last_untimed"), F.col("last_ts"), F.col("sessionid"),
-                     *asc_nulls_last("channel"))
+    return order_key(F.col("last_untimed").alias("untimed"), F.col("last_ts").alias("ts"),
+                     F.col("sessionid"), F.col("channel").isNull().alias("no_channel"),
+                     F.col("channel"))
 
 
 def first_last_channel(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
@@ -42,10 +45,13 @@ def first_last_channel(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     shuffle.
     """
     rows = session_bounds(channels, timestamps)
+    # The channel is the key's last field, so the smallest and largest keys
+    # carry the first and last channel themselves.
     return rows.groupBy("userid").agg(
-        F.min_by("channel", _first_key()).alias("first_channel"),
-        F.max_by("channel", _last_key()).alias("last_channel"),
-    )
+        F.min(_first_key()).alias("first"),
+        F.max(_last_key()).alias("last"),
+    ).select("userid", F.col("first.channel").alias("first_channel"),
+             F.col("last.channel").alias("last_channel"))
 
 
 def first_session_per_user(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
@@ -157,8 +163,8 @@ def monthly_channel_revenue(channels: DataFrame, timestamps: DataFrame,
     any); ``netRevenue`` sums amounts not refunded, a null flag counting 0.
     Sessions without a timestamp form the null month.
     """
-    facts = session_facts(channels, timestamps, transactions)
-    users = _users_by(facts, month_label("ts").alias("yearMonth"), "channel")
+    facts = session_facts(channels, timestamps, transactions, by_month=True)
+    users = _users_by(facts, F.col("month").alias("yearMonth"), "channel")
     return _funnel(users, "yearMonth", "channel").select(
         "yearMonth", "channel", "uniqueUsers", "paidUsers",
         round_half_up_ratio("paidUsers", "uniqueUsers").alias("conversionRate"),
@@ -169,8 +175,8 @@ def monthly_channel_revenue(channels: DataFrame, timestamps: DataFrame,
 def monthly_channel_paid_ratio(channels: DataFrame, timestamps: DataFrame,
                                transactions: DataFrame) -> DataFrame:
     """Unrounded share of paying users per month and channel; null without users."""
-    facts = session_facts(channels, timestamps, transactions)
-    users = _users_by(facts, month_label("ts").alias("yearMonth"), "channel")
+    facts = session_facts(channels, timestamps, transactions, by_month=True)
+    users = _users_by(facts, F.col("month").alias("yearMonth"), "channel")
     return _funnel(users, "yearMonth", "channel").select(
         "yearMonth", "channel", safe_divide("paidUsers", "uniqueUsers").alias("ratio"))
 
@@ -178,8 +184,8 @@ def monthly_channel_paid_ratio(channels: DataFrame, timestamps: DataFrame,
 def monthly_paid_share(channels: DataFrame, timestamps: DataFrame,
                        transactions: DataFrame) -> DataFrame:
     """Share of paying users per calendar month over all channels, rounded half up."""
-    facts = session_facts(channels, timestamps, transactions)
-    users = _users_by(facts, month_label("ts").alias("yearMonth"))
+    facts = session_facts(channels, timestamps, transactions, by_month=True)
+    users = _users_by(facts, F.col("month").alias("yearMonth"))
     return _funnel(users, "yearMonth").select(
         "yearMonth", round_half_up_ratio("paidUsers", "uniqueUsers").alias("paid_share"))
 
