@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sessionmart.jobs.sessions import FIRST_LAST_CHANNEL_SQL, MONTHLY_ACTIVE_USERS_SQL
 from sessionmart.plans.checks import CountCheck, count_report
 from sessionmart.plans.summary import (SummarySpec, build_summary, channel_summary_spec,
                                        mau_summary_spec, output_checks, stage)
@@ -32,6 +33,10 @@ SELECT 'mau_summary' AS table_name, true AS input_passed, true AS output_passed,
 UNION ALL
 SELECT 'channel_summary', true, true, true, {_USER_ROWS}"""
 
+# The published tables hold exactly what the two queries return.
+MAU_SUMMARY_SQL = MONTHLY_ACTIVE_USERS_SQL
+CHANNEL_SUMMARY_SQL = FIRST_LAST_CHANNEL_SQL
+
 RUN_REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("input_passed", T.BooleanType()),
@@ -98,12 +103,3 @@ def mau_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published ``channel_summary`` table after a checked build."""
     return _published(spark, data_dir, 1)
-
-
-def _sql(name: str) -> str:
-    from sessionmart.jobs import sessions
-    return getattr(sessions, name)
-
-
-MAU_SUMMARY_SQL = _sql("MONTHLY_ACTIVE_USERS_SQL")
-CHANNEL_SUMMARY_SQL = _sql("FIRST_LAST_CHANNEL_SQL")

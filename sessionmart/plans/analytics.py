@@ -9,14 +9,14 @@ counts and a busy user is reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmart.functions.dates import month_label
 from sessionmart.functions.numeric import round_half_up_ratio, safe_divide
 from sessionmart.operators.groups import asc_nulls_last, attach_group_values, order_key
 from sessionmart.operators.numbering import number_rows
-from sessionmart.operators.sessions import join_left, session_bounds, session_facts
+from sessionmart.operators.sessions import join_left, net_amount, session_bounds, session_facts
 from sessionmart.schemas import MONEY_TOTAL
 
 
@@ -120,8 +120,6 @@ def gross_revenue_by_user(channels: DataFrame, timestamps: DataFrame, transactio
 def top_k_revenue(channels: DataFrame, timestamps: DataFrame, transactions: DataFrame,
                   k: int = 10) -> DataFrame:
     """The ``k`` users with the highest gross revenue, with their 1-based ``position``."""
-    from pyspark.sql import Window
-
     top = gross_revenue_by_user(channels, timestamps, transactions, limit=k)
     # At most k rows reach this window, so its single partition stays small.
     return top.withColumn("position", F.row_number().over(Window.orderBy(*_revenue_order())))
@@ -260,7 +258,5 @@ def payment_totals(transactions: DataFrame) -> DataFrame:
 
 def net_payment_totals(transactions: DataFrame) -> DataFrame:
     """Sum of amounts not refunded per exact sessionid; refunded or unknown rows add 0."""
-    from sessionmart.operators.sessions import net_amount
-
     return transactions.groupBy("sessionid").agg(
         F.sum(net_amount()).cast(MONEY_TOTAL).alias("net_amount"))

@@ -71,11 +71,6 @@ def drop_table(spark: SparkSession, name: str) -> bool:
     return existed
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"]
-
-
 def append_rows(df: DataFrame, name: str) -> None:
     """Append ``df`` to table ``name``, matching columns by name."""
     target = df.sparkSession.table(name)
