@@ -39,3 +39,37 @@ def test_filters_reach_the_scan(spark, sf0001):
 def test_keep_latest_is_one_aggregate(spark, sf0001):
     text = plan_text(prices.latest_fetched_prices(spark, sf0001))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_hot_group_join_back_is_split(spark):
+    """A group holding half the rows is split over several tasks when its values are joined back."""
+    from pyspark.sql import functions as F
+
+    from sessionmart.operators.groups import attach_group_values
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Hashed ids keep the rows incompressible, so shuffle sizes show the skew.
+        rows = spark.range(200000).select(
+            F.when(F.col("id") % 2 == 0, F.lit(100)).otherwise(F.col("id") % 5000).alias("userid"),
+            F.sha2(F.col("id").cast("string"), 256).alias("channel"))
+        out = attach_group_values(rows, ["userid"], {"last": F.max("channel")})
+        hot = rows.where("userid = 100").agg(F.max("channel")).collect()[0][0]
+        got = out.collect()
+        assert {r.last for r in got if r.userid == 100} == {hot}
+        assert len(got) == 200000
+        assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
