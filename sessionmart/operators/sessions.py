@@ -9,13 +9,12 @@ counted.  No table is deduplicated: repeated rows multiply.
 
 ``join_left_chain`` builds the flat rows.  The aggregate queries instead use
 ``session_facts``, which holds the same rows in compact form: payments are
-collapsed per session and timestamps per session (or per session and
-month) with partial (map-side) aggregation, and every fact row carries the
-number of flat rows it stands for.  A channel row therefore meets at most
-one row per month of its session, so repeated rows never multiply inside the join,
-and copies of a busy session are reduced before any shuffle.  The channel
-table, the largest, is shuffled once, straight into the join; a session
-holding a large share of it is split by adaptive execution's skew handling.
+collapsed per session, timestamps per session (or per session and month)
+and channel rows per (session, user, channel), each with partial (map-side)
+aggregation, and every fact row carries the number of flat rows it stands
+for.  Repeated rows therefore never multiply inside a join, and copies of a
+busy session collapse inside each map task before any shuffle, so no task
+receives a large share of one session.
 """
 
 from __future__ import annotations
@@ -60,7 +59,7 @@ def session_facts(channels: DataFrame, timestamps: DataFrame, transactions: Data
                   by_month: bool = False) -> DataFrame:
     """``join_left_chain`` in compact, weighted form.
 
-    One row per channel row and timestamp group of its session, with
+    One row per distinct channel row and timestamp group of its session, with
 
     * ``weight``: how many flat rows share these values apart from payments,
     * ``gross``: the sum of those flat rows' non-null amounts (null if none),
@@ -71,9 +70,7 @@ def session_facts(channels: DataFrame, timestamps: DataFrame, transactions: Data
     Summing ``gross`` and ``net`` and OR-ing ``paid`` over any grouping gives
     exactly what the flat rows would give.  Timestamps are grouped per
     session, or per session and calendar month (column ``month``) when
-    ``by_month`` is set.  Grouped per session only, every aggregate and join
-    shares one hash partitioning on ``sessionid``, so each input is shuffled
-    once.
+    ``by_month`` is set.
     """
     payments = transactions.groupBy("sessionid").agg(
         F.sum("amount").alias("amount_sum"),
@@ -82,10 +79,11 @@ def session_facts(channels: DataFrame, timestamps: DataFrame, transactions: Data
     )
     grain = [month_label("ts").alias("month")] if by_month else []
     starts = timestamps.groupBy("sessionid", *grain).agg(F.count(F.lit(1)).alias("ts_rows"))
+    owners = session_owners(channels, counted=True)
 
     timed = starts.join(payments, "sessionid", "left")
-    joined = channels.join(timed, "sessionid", "left")
-    weight = F.coalesce(F.col("ts_rows"), F.lit(1))
+    joined = owners.join(timed, "sessionid", "left")
+    weight = F.col("channel_rows") * F.coalesce(F.col("ts_rows"), F.lit(1))
     return joined.select(
         "userid", "sessionid", "channel", *(["month"] if by_month else []),
         weight.alias("weight"),
@@ -96,20 +94,33 @@ def session_facts(channels: DataFrame, timestamps: DataFrame, transactions: Data
     )
 
 
+def session_owners(channels: DataFrame, counted: bool = False) -> DataFrame:
+    """Distinct (sessionid, userid, channel) rows, with ``channel_rows`` copies if ``counted``.
+
+    Copies collapse inside each map task before the shuffle, so a session
+    stored very many times never reaches one task whole.
+    """
+    if counted:
+        return channels.groupBy("sessionid", "userid", "channel").agg(
+            F.count(F.lit(1)).alias("channel_rows"))
+    return channels.select("sessionid", "userid", "channel").distinct()
+
+
 def session_bounds(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     """Channel rows with the first and last place of their session in time.
 
     A session's rows in ``join_left`` sort by ts ascending with null last, so
     its earliest place is its smallest ts, and its latest place is "untimed"
     (after every timed row) when the session has no timestamp row or a row
-    with a null ts.  The timestamps are reduced per session before the join.
+    with a null ts.  Both inputs are reduced per session before the join;
+    repeated rows do not change first or last places.
     """
     bounds = timestamps.groupBy("sessionid").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         (F.count(F.lit(1)) > F.count("ts")).alias("has_untimed"),
     )
-    return (channels.join(bounds, "sessionid", "left")
+    return (session_owners(channels).join(bounds, "sessionid", "left")
             .withColumn("last_untimed", F.coalesce(F.col("has_untimed"), F.lit(True)))
             .withColumn("last_ts", F.when(~F.col("last_untimed"), F.col("last_ts")))
             .drop("has_untimed"))

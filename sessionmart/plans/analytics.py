@@ -228,8 +228,9 @@ def monthly_active_users(channels: DataFrame, timestamps: DataFrame) -> DataFram
 
     Timestamp rows are inner-joined to channel rows.  Each session's months
     are first collected per session (at most one entry per calendar month,
-    and the null month for a null ts), so the join meets one row per session
-    on that side however often the session repeats.
+    and the null month for a null ts) and channel rows reduced to distinct
+    (session, user) pairs, both map-side, so repeated sessions collapse
+    before the join.
     """
     months = timestamps.groupBy("sessionid").agg(
         F.collect_set(month_label("ts")).alias("months"),
@@ -237,7 +238,8 @@ def monthly_active_users(channels: DataFrame, timestamps: DataFrame) -> DataFram
     )
     all_months = F.when(F.col("untimed"), F.concat(F.col("months"), F.array(F.lit(None).cast("string")))) \
         .otherwise(F.col("months"))
-    pairs = (channels.select("sessionid", "userid").join(months, "sessionid", "inner")
+    users = channels.select("sessionid", "userid").distinct()
+    pairs = (users.join(months, "sessionid", "inner")
              .select(F.explode(all_months).alias("month"), "userid"))
     return pairs.groupBy("month").agg(F.count_distinct("userid").alias("mau"))
 

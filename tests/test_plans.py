@@ -73,3 +73,14 @@ def test_hot_group_join_back_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job", [sessions.gross_revenue_by_user, sessions.monthly_channel_revenue,
+                                 sessions.first_last_channel, sessions.monthly_active_users])
+def test_channel_rows_collapse_before_the_shuffle(spark, sf0001, job):
+    import re
+
+    text = plan_text(job(spark, sf0001))
+    partial = re.search(r"HashAggregate\(keys=\[sessionid#\d+, userid#\d+L?(, channel#\d+)?\], "
+                        r"functions=\[(partial_count\(1\))?\]", text)
+    assert partial, text
