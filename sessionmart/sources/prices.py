@@ -38,12 +38,13 @@ def stamped_prices(fetches: DataFrame) -> DataFrame:
 def newest_batches(fetches: DataFrame) -> DataFrame:
     """Rows of each symbol's newest fetch: greatest ``fetched_at`` (null lowest), then ``fetch_id``.
 
-    The newest batch of a symbol is found with one aggregate per symbol and
-    joined back, so no symbol's rows need to meet in one task.
+    The newest batch of a symbol is found with aggregates (per batch, then per
+    symbol) and its rows are picked by joining on (symbol, fetch_id), so the
+    rows of a busy symbol spread over its batches instead of one task.  A
+    batch is its fetch_id: all of its rows belong to it, whatever their stamp.
     """
-    newest = fetches.groupBy("symbol").agg(
-        F.max(F.struct("fetched_at", "fetch_id")).alias("_newest"))
-    # A batch is its fetch_id: all of its rows belong to it, whatever their stamp.
-    return (fetches.join(newest, "symbol")
-            .where(F.col("fetch_id") == F.col("_newest.fetch_id"))
-            .drop("_newest"))
+    batches = fetches.groupBy("symbol", "fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
+    newest = batches.groupBy("symbol").agg(
+        F.max(F.struct("fetched_at", "fetch_id")).alias("newest")
+    ).select("symbol", F.col("newest.fetch_id").alias("fetch_id"))
+    return fetches.join(newest, ["symbol", "fetch_id"], "left_semi")
