@@ -121,10 +121,12 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched price rows with the date text turned into a calendar date."""
     return read_price_history(_fetches(spark, data_dir))
 
 
 def fetch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetched row's date text and the calendar date it names (null if not a valid date)."""
     return _fetches(spark, data_dir).select(
         "fetch_id", F.col("date").alias("date_text"), text_to_date("date").alias("date"))
 
@@ -137,11 +139,13 @@ def price_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_plus_fetched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored price rows followed by every fetched row stamped with its load time; nothing is deduplicated."""
     stored = read_table(spark, data_dir, "stock_info")
     return stored.unionByName(stamped_prices(_fetches(spark, data_dir)))
 
 
 def latest_fetched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest fetched bar per symbol and trading day, by load time, then the price columns."""
     return latest_per_key(stamped_prices(_fetches(spark, data_dir)), PRICE_KEYS, PRICE_VERSION, PRICE_TIES)
 
 
@@ -159,12 +163,14 @@ def _report_key():
 
 
 def first_reported_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetched bar with the close first reported for its symbol and day."""
     rows = price_history(spark, data_dir).select("symbol", "date", "fetch_id", "fetched_at", "close")
     out = attach_group_values(rows, ["symbol", "date"], {"first_close": F.min_by("close", _report_key())})
     return out.select("symbol", "date", "fetch_id", "close", "first_close")
 
 
 def last_reported_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetched bar with the close last reported for its symbol and day (unstamped fetches count as latest)."""
     rows = price_history(spark, data_dir).select("symbol", "date", "fetch_id", "fetched_at", "close")
     out = attach_group_values(rows, ["symbol", "date"], {"last_close": F.max_by("close", _report_key())})
     return out.select("symbol", "date", "fetch_id", "close", "last_close")

@@ -192,106 +192,129 @@ SOURCE_ROW_COUNTS_SQL = " UNION ALL ".join(
 # --- jobs ---------------------------------------------------------------------
 
 def first_last_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First- and last-touch channel of every user."""
     channels, timestamps, _ = session_tables(spark, data_dir)
     return analytics.first_last_channel(channels, timestamps)
 
 
 def gross_revenue_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross revenue per user, refunds included, largest first."""
     return analytics.gross_revenue_by_user(*session_tables(spark, data_dir))
 
 
 def top_k_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with the highest gross revenue and their places."""
     return analytics.top_k_revenue(*session_tables(spark, data_dir), k=10)
 
 
 def revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user by gross revenue, largest first, with its place."""
     return analytics.revenue_ranking(*session_tables(spark, data_dir))
 
 
 def monthly_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, paying users, conversion rate, gross and net revenue per month and channel."""
     return analytics.monthly_channel_revenue(*session_tables(spark, data_dir))
 
 
 def monthly_channel_paid_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded share of paying users per month and channel."""
     return analytics.monthly_channel_paid_ratio(*session_tables(spark, data_dir))
 
 
 def monthly_paid_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of paying users per month over all channels, rounded half up."""
     return analytics.monthly_paid_share(*session_tables(spark, data_dir))
 
 
 def channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, paying users and conversion rate per channel over all time."""
     return analytics.channel_conversion(*session_tables(spark, data_dir))
 
 
 def paid_users_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct paying users per channel value."""
     return analytics.paid_users_by_channel(*session_tables(spark, data_dir))
 
 
 def users_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per channel value."""
     return analytics.users_by_channel(read_table(spark, data_dir, "user_session_channel"))
 
 
 def monthly_channels_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month and channel groups in channel, then month order, with their places."""
     return analytics.monthly_channels_in_order(*session_tables(spark, data_dir))
 
 
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users with a session in each calendar month."""
     channels, timestamps, _ = session_tables(spark, data_dir)
     return analytics.monthly_active_users(channels, timestamps)
 
 
 def session_rows_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: session rows, timed rows, and first and last start."""
     channels, timestamps, _ = session_tables(spark, data_dir)
     return analytics.session_rows_per_user(channels, timestamps)
 
 
 def join_left_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat session facts: each channel row with its start times and payments."""
     return sessions.join_left_chain(*session_tables(spark, data_dir))
 
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions present in both the timestamp and the channel tables."""
     channels, timestamps, _ = session_tables(spark, data_dir)
     return sessions.join_inner(timestamps, channels)
 
 
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel row with its start times, keeping sessions without one."""
     channels, timestamps, _ = session_tables(spark, data_dir)
     return sessions.join_left(channels, timestamps)
 
 
 def first_session_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first session row in time order."""
     channels, timestamps, _ = session_tables(spark, data_dir)
     return analytics.first_session_per_user(channels, timestamps)
 
 
 def number_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's session rows numbered from oldest to newest."""
     channels, timestamps, _ = session_tables(spark, data_dir)
     return analytics.number_sessions(channels, timestamps)
 
 
 def sessions_with_first_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session row with its user's first channel."""
     channels, timestamps, _ = session_tables(spark, data_dir)
     return analytics.sessions_with_first_channel(channels, timestamps)
 
 
 def sessions_with_last_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session row with its user's last channel."""
     channels, timestamps, _ = session_tables(spark, data_dir)
     return analytics.sessions_with_last_channel(channels, timestamps)
 
 
 def payment_amount_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with a flag telling whether it has an amount."""
     payments = read_table(spark, data_dir, "session_transaction")
     return payments.select("sessionid", "amount", F.col("amount").isNotNull().alias("has_amount"))
 
 
 def unrefunded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose refunded flag is false."""
     payments = read_table(spark, data_dir, "session_transaction")
     # Three-valued: a null flag is not false, so those rows are left out.
     return payments.where(F.col("refunded") == F.lit(False))
 
 
 def conditional_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flat session fact with its paying user and net amount."""
     chain = sessions.join_left_chain(*session_tables(spark, data_dir))
     return chain.select(
         "userid", "sessionid", "refunded", "amount",
@@ -301,37 +324,45 @@ def conditional_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of amounts per session key."""
     return analytics.payment_totals(read_table(spark, data_dir, "session_transaction"))
 
 
 def net_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of amounts not refunded per session key."""
     return analytics.net_payment_totals(read_table(spark, data_dir, "session_transaction"))
 
 
 def session_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session start with its year-month label."""
     starts = read_table(spark, data_dir, "session_timestamp")
     return starts.select("sessionid", "ts", month_label("ts").alias("month"))
 
 
 def session_start_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session start with its time as text to the second."""
     starts = read_table(spark, data_dir, "session_timestamp")
     return starts.select("sessionid", "ts", format_timestamp("ts").alias("ts_text"))
 
 
 def timestamp_rows_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session start rows per calendar month."""
     return analytics.timestamp_rows_per_month(read_table(spark, data_dir, "session_timestamp"))
 
 
 def session_start_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session start with its calendar day."""
     starts = read_table(spark, data_dir, "session_timestamp")
     return starts.select("*", calendar_day("ts").alias("day"))
 
 
 def distinct_channel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel rows without exact repeats."""
     return read_table(spark, data_dir, "user_session_channel").distinct()
 
 
 def channel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel table as stored."""
     return read_table(spark, data_dir, "user_session_channel")
 
 

@@ -22,10 +22,12 @@ def survey_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores_as_double(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every survey score with its value as a double."""
     nps = read_table(spark, data_dir, "nps")
     return nps.select("id", "score", cast_double("score").alias("score_value"))
 
 
 def nonzero_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every survey score, with zero turned into null."""
     nps = read_table(spark, data_dir, "nps")
     return nps.select("id", "score", null_if("score", 0).alias("score_nonzero"))

@@ -40,9 +40,9 @@ def first_last_channel(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     """First- and last-touch channel of every user (null userid is one user).
 
     A user's sessions are ordered by start time with untimed sessions last,
-    then by sessionid and channel.  Computed as ``min_by``/``max_by`` per
-    user, so each map task reduces its share of a busy user before the
-    shuffle.
+    then by sessionid and channel.  Computed as the minimum and maximum of
+    an ordering key per user, so each map task reduces its share of a busy
+    user before the shuffle.
     """
     rows = session_bounds(channels, timestamps)
     # The channel is the key's last field, so the smallest and largest keys
