@@ -103,6 +103,12 @@ def _revenue_order() -> list[Column]:
     return [F.col("gross_revenue").desc_nulls_last(), F.col("userid").asc_nulls_last()]
 
 
+def revenue_per_user(channels: DataFrame, timestamps: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Gross revenue per user (null when the user has no amount), in no particular order."""
+    facts = session_facts(channels, timestamps, transactions)
+    return facts.groupBy("userid").agg(F.sum("gross").cast(MONEY_TOTAL).alias("gross_revenue"))
+
+
 def gross_revenue_by_user(channels: DataFrame, timestamps: DataFrame, transactions: DataFrame,
                           limit: int | None = None) -> DataFrame:
     """Sum of all amounts per user, refunds included, largest first.
@@ -110,10 +116,7 @@ def gross_revenue_by_user(channels: DataFrame, timestamps: DataFrame, transactio
     Users without any amount keep a null revenue and sort last; ties are
     broken by userid.  ``limit`` keeps only the first rows of that order.
     """
-    facts = session_facts(channels, timestamps, transactions)
-    revenue = facts.groupBy("userid").agg(
-        F.sum("gross").cast(MONEY_TOTAL).alias("gross_revenue"))
-    ordered = revenue.orderBy(*_revenue_order())
+    ordered = revenue_per_user(channels, timestamps, transactions).orderBy(*_revenue_order())
     return ordered.limit(limit) if limit is not None else ordered
 
 
@@ -127,7 +130,7 @@ def top_k_revenue(channels: DataFrame, timestamps: DataFrame, transactions: Data
 
 def revenue_ranking(channels: DataFrame, timestamps: DataFrame, transactions: DataFrame) -> DataFrame:
     """Every user by gross revenue, largest first, with its 1-based ``position``."""
-    revenue = gross_revenue_by_user(channels, timestamps, transactions)
+    revenue = revenue_per_user(channels, timestamps, transactions)
     return number_rows(revenue, _revenue_order(), name="position")
 
 
