@@ -156,3 +156,18 @@ def at_least(minimum: int, what: str = "staged result") -> Callable[[DataFrame],
         if observed < minimum:
             raise CheckFailed(f"{what} holds {observed} rows, fewer than {minimum}")
     return check
+
+
+def store_bucketed(df: DataFrame, name: str, location: str, buckets: int, key: str = "sessionid") -> DataFrame:
+    """Store ``df`` as table ``name`` at ``location``, hashed into ``buckets`` by ``key``.
+
+    Tables bucketed alike on the join key are read already partitioned by it:
+    joins and per-key aggregates over them need no shuffle.  Choose
+    ``buckets`` so one bucket is a comfortable task (a few hundred MB).  All
+    rows of one key share a bucket, so a key repeated very often makes that
+    bucket's task large; without bucketing those copies are combined inside
+    every map task before the shuffle instead.
+    """
+    (df.write.bucketBy(buckets, key).sortBy(key)
+     .option("path", location).format("parquet").saveAsTable(name))
+    return df.sparkSession.table(name)

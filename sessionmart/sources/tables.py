@@ -24,13 +24,17 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+SESSION_TABLES = ("user_session_channel", "session_timestamp", "session_transaction")
+
+
 def session_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The channel, timestamp and transaction tables of the web shop's sessions."""
-    return (
-        read_table(spark, data_dir, "user_session_channel"),
-        read_table(spark, data_dir, "session_timestamp"),
-        read_table(spark, data_dir, "session_transaction"),
-    )
+    return tuple(read_table(spark, data_dir, name) for name in SESSION_TABLES)
+
+
+def catalog_session_tables(spark: SparkSession, database: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three session tables from a catalog database (for example, stored bucketed by sessionid)."""
+    return tuple(spark.table(f"{database}.{name}") for name in SESSION_TABLES)
 
 
 def stream_source_path(data_dir: str, name: str) -> str:
