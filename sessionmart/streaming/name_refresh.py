@@ -3,8 +3,8 @@
 Files may arrive in any order.  Each micro-batch:
 
 1. parses and validates its files in place (``checked_files``);
-2. adds malformed files to the quarantine table, keyed by file name, so a
-   replay lists each once;
+2. adds malformed files not yet listed to the quarantine table, keyed by
+   file name, so a replay lists each once;
 3. finds its newest well-formed file by (fetched_at, file_name) and, only if
    that is newer than the file the table was last built from, replaces the
    table with its records and then records that file as applied.
@@ -16,6 +16,7 @@ restart from the checkpoint leaves the same table and quarantine.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,22 +50,30 @@ def stream_full_refresh(spark: SparkSession, source: str, table: str, quarantine
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        checked = checked_files(batch)
-        malformed = checked.where(~F.col("well_formed")).select("fetched_at", "file_name")
-        listed = session.table(quarantine).unionByName(malformed).dropDuplicates(["file_name"])
-        staged_replace(session, listed, quarantine, f"{root}/{quarantine.split('.')[-1]}")
+        # Parsed once per micro-batch, used for the quarantine and the winner.
+        checked = checked_files(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            listed = session.table(quarantine)
+            malformed = (checked.where(~F.col("well_formed")).select("fetched_at", "file_name")
+                         .join(listed.select("file_name"), "file_name", "left_anti")
+                         .dropDuplicates(["file_name"]))
+            if malformed.take(1):
+                staged_replace(session, listed.unionByName(malformed), quarantine,
+                               f"{root}/{quarantine.split('.')[-1]}")
 
-        newest = (checked.where("well_formed")
-                  .agg(F.max(F.struct("fetched_at", "file_name")).alias("v")).first()["v"])
-        current = session.table(applied).agg(
-            F.max(F.struct("fetched_at", "file_name")).alias("v")).first()["v"]
-        if newest is None or (current is not None and tuple(newest) <= tuple(current)):
-            return
-        records = csv_records(batch.where(F.col("file_name") == F.lit(newest["file_name"])))
-        full_refresh(session, records.select("name", "gender"), table,
-                     f"{root}/{table.split('.')[-1]}")
-        marker = session.createDataFrame([tuple(newest)], APPLIED)
-        staged_replace(session, marker, applied, f"{root}/{applied.split('.')[-1]}")
+            newest = (checked.where("well_formed")
+                      .agg(F.max(F.struct("fetched_at", "file_name")).alias("v")).first()["v"])
+            current = session.table(applied).agg(
+                F.max(F.struct("fetched_at", "file_name")).alias("v")).first()["v"]
+            if newest is None or (current is not None and tuple(newest) <= tuple(current)):
+                return
+            records = csv_records(batch.where(F.col("file_name") == F.lit(newest["file_name"])))
+            full_refresh(session, records.select("name", "gender"), table,
+                         f"{root}/{table.split('.')[-1]}")
+            marker = session.createDataFrame([tuple(newest)], APPLIED)
+            staged_replace(session, marker, applied, f"{root}/{applied.split('.')[-1]}")
+        finally:
+            checked.unpersist()
 
     query = (files.writeStream
              .foreachBatch(apply)
