@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sessionmart.operators.numbering import number_rows, partition_offsets
@@ -19,7 +21,19 @@ def _rows(seed=7):
     return rows
 
 
-def test_numbers_match_brute_force_with_hot_group(spark):
+@pytest.mark.parametrize("batch_rows", [None, "97"])
+def test_numbers_match_brute_force_with_hot_group(spark, batch_rows):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    if batch_rows:
+        spark.conf.set(key, batch_rows)
+    try:
+        _check_hot_group(spark)
+    finally:
+        spark.conf.set(key, before)
+
+
+def _check_hot_group(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g long, t int, k string").repartition(7)
     order = [F.col("t").asc(), F.col("k").asc()]
@@ -52,3 +66,47 @@ def test_partition_offsets_carry_a_group_across_partitions():
         {"part": 4, "rows": 2, "first_key": "d", "last_key": "d", "last_rows": 2},
     ]
     assert partition_offsets(summary) == {1: 2, 3: 6}
+
+
+def _batches(keys, part, size):
+    import pyarrow as pa
+
+    from sessionmart.operators import numbering
+
+    for start in range(0, len(keys), size):
+        chunk = keys[start:start + size]
+        yield pa.RecordBatch.from_pydict({
+            "v": list(range(start, start + len(chunk))),
+            numbering._GROUP: chunk,
+            numbering._PART: [part] * len(chunk),
+        })
+
+
+def test_batch_functions_carry_groups_across_batches_and_partitions():
+    """Many small batches per partition, groups spanning batches and partitions."""
+    from sessionmart.operators import numbering
+
+    rng = random.Random(3)
+    keys = sorted(rng.choice(["a", "b", "c", "d", "e"]) for _ in range(500))
+    cuts = sorted(rng.sample(range(1, 500), 6))
+    parts = [keys[i:j] for i, j in zip([0] + cuts, cuts + [500])]
+
+    summary = []
+    for part, part_keys in enumerate(parts):
+        for row in numbering._summarize(_batches(part_keys, part, 7)):
+            summary.extend(row.to_pylist())
+    offsets = partition_offsets(summary)
+
+    class Shipped:  # stands in for the broadcast variable
+        value = offsets
+
+    number = numbering._numberer(Shipped, ["v"], "seq")
+    got = []
+    for part, part_keys in enumerate(parts):
+        for batch in number(_batches(part_keys, part, 7)):
+            got.extend(batch.column("seq").to_pylist())
+    want, seen = [], {}
+    for k in keys:
+        seen[k] = seen.get(k, 0) + 1
+        want.append(seen[k])
+    assert got == want
