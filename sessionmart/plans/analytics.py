@@ -55,12 +55,14 @@ def first_last_channel(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
 
 
 def first_session_per_user(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """Each user's first row of ``join_left`` (row number 1): sessionid, channel, ts."""
-    rows = join_left(channels, timestamps)
-    key = order_key(*asc_nulls_last("ts"), F.col("sessionid"), *asc_nulls_last("channel"))
-    first = rows.groupBy("userid").agg(
-        F.min(F.struct(key.alias("k"), F.struct("sessionid", "channel", "ts").alias("row"))).alias("first"))
-    return first.select("userid", "first.row.sessionid", "first.row.channel", "first.row.ts")
+    """Each user's first row of ``join_left`` (row number 1): sessionid, channel, ts.
+
+    A session's earliest row has its smallest start time, so the per-session
+    bounds (reduced before the join) are enough; repeated rows never meet.
+    """
+    rows = session_bounds(channels, timestamps)
+    first = rows.groupBy("userid").agg(F.min(_first_key()).alias("first"))
+    return first.select("userid", "first.sessionid", "first.channel", F.col("first.ts").alias("ts"))
 
 
 def session_order() -> list[Column]:
@@ -88,12 +90,21 @@ def sessions_with_last_channel(channels: DataFrame, timestamps: DataFrame) -> Da
 
 
 def session_rows_per_user(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """Per user, over ``join_left`` as a derived input: row counts and first/last start."""
-    return join_left(channels, timestamps).groupBy("userid").agg(
-        F.count(F.lit(1)).alias("session_rows"),
-        F.count("ts").alias("timed_rows"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    """Per user, over ``join_left`` as a derived input: row counts and first/last start.
+
+    The counts are sums of per-session multiplicities (channel copies times
+    timestamp rows), so the join is never expanded row by row.
+    """
+    owners = channels.groupBy("sessionid", "userid").agg(F.count(F.lit(1)).alias("channel_rows"))
+    starts = timestamps.groupBy("sessionid").agg(
+        F.count(F.lit(1)).alias("ts_rows"), F.count("ts").alias("timed"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    rows = owners.join(starts, "sessionid", "left")
+    return rows.groupBy("userid").agg(
+        F.sum(F.col("channel_rows") * F.coalesce("ts_rows", F.lit(1))).alias("session_rows"),
+        F.sum(F.col("channel_rows") * F.coalesce("timed", F.lit(0))).alias("timed_rows"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 
