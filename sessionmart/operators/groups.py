@@ -36,17 +36,23 @@ def group_values(df: DataFrame, group_by: Sequence[str], values: Mapping[str, Co
     return df.groupBy(*group_by).agg(*[agg.alias(name) for name, agg in values.items()])
 
 
-def attach_group_values(df: DataFrame, group_by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """Every row of ``df`` with its group's aggregates appended.
+def join_group_values(df: DataFrame, per_group: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Every row of ``df`` with the columns of its group's row in ``per_group``.
 
     Group keys match null-safely, so rows with a null key get the values of
-    the null group.
+    the null group.  The null-safe keys put a fresh shuffle under both join
+    sides, which lets adaptive execution split a hot group's partition.
     """
     renamed = {c: f"__group_{c}" for c in group_by}
-    per_group = group_values(df, group_by, values)
+    values = [c for c in per_group.columns if c not in renamed]
     for c, alias in renamed.items():
         per_group = per_group.withColumnRenamed(c, alias)
     cond = [F.col(c).eqNullSafe(F.col(alias)) for c, alias in renamed.items()]
     return (df.join(per_group, cond, "left")
             .drop(*renamed.values())
-            .select(*df.columns, *values.keys()))
+            .select(*df.columns, *values))
+
+
+def attach_group_values(df: DataFrame, group_by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Every row of ``df`` with its group's aggregates appended."""
+    return join_group_values(df, group_values(df, group_by, values), group_by)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sessionmart.functions.dates import month_label
 from sessionmart.functions.numeric import round_half_up_ratio, safe_divide
-from sessionmart.operators.groups import asc_nulls_last, attach_group_values, order_key
+from sessionmart.operators.groups import join_group_values, order_key
 from sessionmart.operators.numbering import number_rows
 from sessionmart.operators.sessions import join_left, net_amount, session_bounds, session_facts
 from sessionmart.schemas import MONEY_TOTAL
@@ -76,17 +76,19 @@ def number_sessions(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
 
 
 def sessions_with_first_channel(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """Every ``join_left`` row with its user's first channel."""
-    rows = join_left(channels, timestamps)
-    key = order_key(*asc_nulls_last("ts"), F.col("sessionid"), *asc_nulls_last("channel"))
-    return attach_group_values(rows, ["userid"], {"first_channel": F.min_by("channel", key)})
+    """Every ``join_left`` row with its user's first channel.
+
+    The first channel is computed per user from per-session bounds, as in
+    ``first_last_channel``, and joined back to the rows.
+    """
+    per_user = first_last_channel(channels, timestamps).select("userid", "first_channel")
+    return join_group_values(join_left(channels, timestamps), per_user, ["userid"])
 
 
 def sessions_with_last_channel(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     """Every ``join_left`` row with its user's last channel (untimed sessions count as latest)."""
-    rows = join_left(channels, timestamps)
-    key = order_key(*asc_nulls_last("ts"), F.col("sessionid"), *asc_nulls_last("channel"))
-    return attach_group_values(rows, ["userid"], {"last_channel": F.max_by("channel", key)})
+    per_user = first_last_channel(channels, timestamps).select("userid", "last_channel")
+    return join_group_values(join_left(channels, timestamps), per_user, ["userid"])
 
 
 def session_rows_per_user(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
