@@ -7,8 +7,8 @@ from pyspark.sql import types as T
 
 from sessionmart.jobs.sessions import FIRST_LAST_CHANNEL_SQL, MONTHLY_ACTIVE_USERS_SQL
 from sessionmart.plans.checks import CountCheck, count_report
-from sessionmart.plans.summary import (SummarySpec, build_summary, channel_summary_spec,
-                                       mau_summary_spec, output_checks, stage)
+from sessionmart.plans.summary import (SummarySpec, build_summaries as build_all, build_summary,
+                                       channel_summary_spec, mau_summary_spec, output_checks, stage)
 from sessionmart.sinks.workspace import fresh_name, new_workspace
 from sessionmart.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def output_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both stock summaries; one report row per summary."""
     ws = new_workspace(spark, "summaries")
-    runs = [build_summary(spark, spec, ws) for spec in _stock_specs(spark, data_dir)]
+    runs = build_all(spark, _stock_specs(spark, data_dir), ws)
     rows = [(r.table_name, r.input_passed, r.output_passed, r.published, r.row_count) for r in runs]
     return spark.createDataFrame(rows, RUN_REPORT_SCHEMA)
 

@@ -17,7 +17,9 @@ same table.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,9 @@ from sessionmart.sinks.tables import drop_table, new_version_path, table_exists
 from sessionmart.sinks.workspace import Workspace
 
 
+log = logging.getLogger(__name__)
+
+
 class SummaryCheckFailed(RuntimeError):
     def __init__(self, message: str, run: "SummaryRun"):
         super().__init__(message)
@@ -114,6 +119,37 @@ def build_summary(spark: SparkSession, spec: SummarySpec, ws: Workspace) -> Summ
     return run
 
 
+class SummariesFailed(RuntimeError):
+    def __init__(self, message: str, runs: list[SummaryRun]):
+        super().__init__(message)
+        self.runs = runs
+
+
+def build_summaries(spark: SparkSession, specs: Sequence[SummarySpec], ws: Workspace) -> list[SummaryRun]:
+    """Build several summaries; each is checked and published on its own.
+
+    Specs publish different tables, so they run concurrently as separate
+    Spark jobs.  Every spec is reported (logged) first; if any check failed,
+    ``SummariesFailed`` is raised afterwards with all runs, and the tables of
+    failed specs are left as they were.
+    """
+    def one(spec: SummarySpec) -> SummaryRun:
+        try:
+            return build_summary(spark, spec, ws)
+        except SummaryCheckFailed as failed:
+            return failed.run
+
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        runs = list(pool.map(one, specs))
+    for run in runs:
+        log.info("summary %s: inputs %s, output %s, published %s, rows %s", run.table_name,
+                 run.input_passed, run.output_passed, run.published, run.row_count)
+    failed = [r.table_name for r in runs if not r.published]
+    if failed:
+        raise SummariesFailed(f"checks failed for {failed}; those tables were left unchanged", runs)
+    return runs
+
+
 def mau_summary_spec(channels: str = "user_session_channel",
                      timestamps: str = "session_timestamp") -> SummarySpec:
     """Monthly active users, published as ``mau_summary``."""

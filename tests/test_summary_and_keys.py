@@ -60,3 +60,20 @@ def test_failed_checks_keep_published_table(spark, views):
         build_summary(spark, failing_output, ws)
     assert info.value.run.output_passed is False
     assert sorted(tuple(r) for r in spark.table(ws.table("mau_summary")).collect()) == before
+
+
+def test_build_summaries_reports_all_then_raises(spark, views):
+    from sessionmart.plans.summary import SummariesFailed, build_summaries, channel_summary_spec
+
+    ws = new_workspace(spark, "summaries_test")
+    runs = build_summaries(spark, [mau_summary_spec(*views), channel_summary_spec(*views)], ws)
+    assert [(r.table_name, r.published, r.row_count) for r in runs] == [
+        ("mau_summary", True, 2), ("channel_summary", True, 2)]
+
+    empty = fresh_name("empty")
+    spark.createDataFrame([], USER_SESSION_CHANNEL).createOrReplaceTempView(empty)
+    with pytest.raises(SummariesFailed) as info:
+        build_summaries(spark, [mau_summary_spec(empty, views[1]), channel_summary_spec(*views)], ws)
+    assert [(r.table_name, r.published) for r in info.value.runs] == [
+        ("mau_summary", False), ("channel_summary", True)]
+    assert spark.table(ws.table("mau_summary")).count() == 2
