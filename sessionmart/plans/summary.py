@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionmart.plans.checks import CountCheck, run_checks
+from sessionmart.plans.checks import CountCheck, SqlCheck, run_checks
 from sessionmart.schemas import ddl
 from sessionmart.sinks.tables import drop_table, new_version_path, table_exists
 from sessionmart.sinks.workspace import Workspace
@@ -50,10 +50,30 @@ class SummarySpec:
 
     table: str
     query: str | Callable[[SparkSession], DataFrame]
-    input_checks: Sequence[CountCheck] = ()
-    output_checks: Sequence[CountCheck] = field(
+    input_checks: Sequence[CountCheck | SqlCheck] = ()
+    output_checks: Sequence[CountCheck | SqlCheck] = field(
         default_factory=lambda: (CountCheck("{table}", "{table}", 1),))
 
+    @classmethod
+    def from_dict(cls, spec: dict) -> "SummarySpec":
+        """A spec written as a plain dict of SQL text.
+
+        Keys: ``table``, ``main_sql`` and ``input_check`` / ``output_check``,
+        lists of ``{"sql": ..., "count": minimum}``.  In output checks
+        ``{schema}`` stands for the database the summary is built in and
+        ``{table}`` for the summary's name, so
+        ``SELECT COUNT(1) FROM {schema}.temp_{table}`` counts the staged
+        result.  All SQL is Spark SQL.  Any ``schema`` key is ignored: the
+        summary is published into the workspace it is built in.
+        """
+        inputs = tuple(SqlCheck(f"input_{i + 1}", c["sql"], int(c["count"]))
+                       for i, c in enumerate(spec.get("input_check", ())))
+        outputs = tuple(SqlCheck(f"output_{i + 1}", c["sql"], int(c["count"]))
+                        for i, c in enumerate(spec.get("output_check", ())))
+        if outputs:
+            return cls(spec["table"], spec["main_sql"], inputs, outputs)
+        return cls(spec["table"], spec["main_sql"], inputs)
+
 
 @dataclass
 class SummaryRun:
@@ -84,9 +104,18 @@ def stage(spark: SparkSession, spec: SummarySpec, ws: Workspace) -> tuple[str, s
     return staged, path
 
 
-def output_checks(spec: SummarySpec, staged: str) -> list[CountCheck]:
-    return [CountCheck(c.name.format(table=staged_name(spec)), c.table.format(table=staged), c.minimum)
-            for c in spec.output_checks]
+def output_checks(spec: SummarySpec, staged: str) -> list[CountCheck | SqlCheck]:
+    """The spec's output checks pointed at the staged table ``staged`` (``database.temp_<table>``)."""
+    database = staged.rsplit(".", 1)[0]
+    checks: list[CountCheck | SqlCheck] = []
+    for c in spec.output_checks:
+        if isinstance(c, SqlCheck):
+            sql = c.sql.replace("{schema}", database).replace("{table}", spec.table)
+            checks.append(SqlCheck(c.name, sql, c.minimum))
+        else:
+            checks.append(CountCheck(c.name.format(table=staged_name(spec)),
+                                     c.table.format(table=staged), c.minimum))
+    return checks
 
 
 def build_summary(spark: SparkSession, spec: SummarySpec, ws: Workspace) -> SummaryRun:

@@ -77,3 +77,29 @@ def test_build_summaries_reports_all_then_raises(spark, views):
     assert [(r.table_name, r.published) for r in info.value.runs] == [
         ("mau_summary", False), ("channel_summary", True)]
     assert spark.table(ws.table("mau_summary")).count() == 2
+
+
+def test_spec_from_dict_of_sql(spark, views):
+    from sessionmart.plans.summary import SummarySpec
+
+    channels, timestamps = views
+    spec = SummarySpec.from_dict({
+        "table": "mau_summary",
+        "main_sql": f"""SELECT date_format(a.ts, 'yyyy-MM') AS month, COUNT(DISTINCT b.userid) AS mau
+                        FROM {timestamps} a JOIN {channels} b ON a.sessionid = b.sessionid GROUP BY 1""",
+        "input_check": [{"sql": f"SELECT COUNT(1) FROM {timestamps}", "count": 1},
+                        {"sql": f"SELECT COUNT(1) FROM {channels}", "count": 1}],
+        "output_check": [{"sql": "SELECT COUNT(1) FROM {schema}.temp_{table}", "count": 1}],
+    })
+    ws = new_workspace(spark, "dict_spec")
+    run = build_summary(spark, spec, ws)
+    assert run.published and run.row_count == 2
+    assert [r["check_name"] for r in run.report] == ["input_1", "input_2", "output_1"]
+
+    failing = SummarySpec.from_dict({
+        "table": "mau_summary", "main_sql": f"SELECT * FROM {timestamps} WHERE false",
+        "output_check": [{"sql": "SELECT COUNT(1) FROM {schema}.temp_{table}", "count": 1}],
+    })
+    with pytest.raises(SummaryCheckFailed):
+        build_summary(spark, failing, ws)
+    assert spark.table(ws.table("mau_summary")).count() == 2
