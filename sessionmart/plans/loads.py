@@ -164,3 +164,17 @@ def refresh_from_files(spark: SparkSession, files: DataFrame, table: str, table_
         return spark.table(table)
     records = csv_records(files.where(F.col("file_name") == F.lit(newest["file_name"])))
     return full_refresh(spark, records.select("name", "gender"), table, table_root)
+
+
+def refresh_from_csv_files(spark: SparkSession, paths: str | list[str], table: str,
+                           table_root: str) -> DataFrame:
+    """Full refresh of ``table`` from two-column CSV files on storage (each with a header line).
+
+    The files are read with a declared schema in fail-fast mode while the new
+    version is written, so a line with a wrong field count fails the load
+    before the table is switched, and the table keeps its rows.
+    """
+    from sessionmart.sources.csv_text import read_landed_csv
+
+    records = read_landed_csv(spark, paths).select("name", "gender")
+    return full_refresh(spark, records, table, table_root)

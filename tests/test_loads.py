@@ -199,3 +199,24 @@ def test_refresh_from_files_keeps_newest_good_file(spark, ws):
     assert result.count() == 3
     none_good = loads.refresh_from_files(spark, landed(spark, BAD), ws.table("n2"), ws.table_root("n2"))
     assert none_good.count() == 0
+
+
+def test_refresh_from_csv_files_on_storage(spark, ws, scratch):
+    import os
+
+    good = os.path.join(scratch, "good")
+    os.makedirs(good)
+    with open(os.path.join(good, "a.csv"), "w", newline="") as f:
+        f.write("name,gender\r\nO'Neil,M\r\n\"p,q\",F\r\n,M\r\n")
+    table = ws.table("names")
+    rows = content(loads.refresh_from_csv_files(spark, good, table, ws.table_root("names")))
+    assert rows == [("", "M"), ("O'Neil", "M"), ("p,q", "F")]
+    assert content(loads.refresh_from_csv_files(spark, good, table, ws.table_root("names"))) == rows
+
+    bad = os.path.join(scratch, "bad")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "b.csv"), "w") as f:
+        f.write("name,gender\nBad,F,2019\n")
+    with pytest.raises(Exception):
+        loads.refresh_from_csv_files(spark, bad, table, ws.table_root("names"))
+    assert content(spark.table(table)) == rows
