@@ -136,15 +136,17 @@ def build_summary(spark: SparkSession, spec: SummarySpec, ws: Workspace) -> Summ
         raise SummaryCheckFailed(f"output checks of {spec.table} failed: {outputs}", run)
 
     target = ws.table(spec.table)
-    if table_exists(spark, target):
+    schema = spark.table(staged).schema
+    if table_exists(spark, target) and spark.table(target).schema.simpleString() == schema.simpleString():
         spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
         spark.catalog.refreshTable(target)
     else:
-        schema = spark.table(staged).schema
+        # New table, or the query's columns changed: (re)create it at the staged files.
+        drop_table(spark, target)
         spark.sql(f"CREATE TABLE {target} ({ddl(schema)}) USING parquet LOCATION '{path}'")
     drop_table(spark, staged)
     run.published = True
-    run.row_count = outputs[0]["observed"] if outputs else spark.table(target).count()
+    run.row_count = spark.table(target).count()
     return run
 
 
