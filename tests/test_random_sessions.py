@@ -74,3 +74,19 @@ def test_session_job_matches_sql(spark, data_dir, name):
     df = getattr(sessions, name)(spark, data_dir)
     assert_same_rows(df, data_dir, getattr(sessions, f"{name.upper()}_SQL"),
                      ordered=name in {"revenue_ranking", "monthly_channels_in_order", "gross_revenue_by_user"})
+
+
+def test_funnel_properties(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from sessionmart.plans import analytics
+    from sessionmart.sources.tables import session_tables
+
+    tables = session_tables(spark, data_dir)
+    monthly = analytics.monthly_channel_revenue(*tables)
+    assert monthly.where("paidUsers > uniqueUsers").count() == 0
+    assert monthly.where("conversionRate < 0 OR conversionRate > 1").count() == 0
+    # Revenue adds up the same way per user and per month and channel.
+    per_user = analytics.revenue_per_user(*tables).agg(F.sum("gross_revenue")).first()[0]
+    per_group = monthly.agg(F.sum("grossRevenue")).first()[0]
+    assert per_user == per_group
