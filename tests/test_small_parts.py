@@ -39,3 +39,42 @@ def test_command_line_writes_a_job_result(spark, sf0001, scratch):
     out = os.path.join(scratch, "mau")
     main(["sessions.monthly_active_users", sf0001, "--output", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_database_append_checks_batch_size(spark):
+    from sessionmart.sinks.jdbc import append_to_database
+
+    with pytest.raises(ValueError):
+        append_to_database(spark.range(1), "jdbc:none://nowhere", "t", batch_size=0)
+
+
+def test_shared_folder_is_made_only_when_unset(tmp_path):
+    import json
+    import subprocess
+    import sys
+
+    script = (
+        "import json\n"
+        "from pyspark.sql import SparkSession\n"
+        "from sessionmart.sinks.workspace import shared_folder\n"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "before = spark.sparkContext.getCheckpointDir()\n"
+        "print(json.dumps([before, shared_folder(spark), shared_folder(spark)]))\n"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    conf_dir = tmp_path / "conf"
+    conf_dir.mkdir()
+    for configured in (None, str(tmp_path / "shared")):
+        if configured:
+            (conf_dir / "spark-defaults.conf").write_text(f"spark.checkpoint.dir {configured}\n")
+        env = dict(os.environ, SPARK_CONF_DIR=str(conf_dir),
+                   PYTHONPATH=os.pathsep.join([root, os.environ.get("PYTHONPATH", "")]))
+        done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True,
+                              timeout=300, env=env, cwd=str(tmp_path))
+        assert done.returncode == 0, done.stderr[-2000:]
+        before, first, second = json.loads(done.stdout.strip().splitlines()[-1])
+        assert first == second
+        if configured:
+            assert before == first and str(tmp_path / "shared") in first
+        else:
+            assert before is None and "sessionmart-checkpoints-" in first
