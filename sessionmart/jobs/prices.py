@@ -202,10 +202,11 @@ def upsert_fetched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_price_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily price load caught up through the last fetch day, unstamped batches last."""
+    """The stored price table after the scheduled daily load has run every pending fetch day."""
     ws = new_workspace(spark, "price_daily")
     table = stored_prices(spark, data_dir, ws)
-    return loads.load_price_days(spark, _fetches(spark, data_dir), table, ws.table_root("stock_info"))
+    return loads.load_pending_days(spark, _fetches(spark, data_dir), table, ws.table_root("stock_info"),
+                                   ws.table("load_log"), ws.table_root("load_log"))
 
 
 def latest_price_copy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,29 @@ def refresh_from_csv_files(spark: SparkSession, paths: str | list[str], table: s
 
     records = read_landed_csv(spark, paths).select("name", "gender")
     return full_refresh(spark, records, table, table_root)
+
+
+LOAD_LOG = T.StructType([T.StructField("run_day", T.DateType())])
+
+
+def load_pending_days(spark: SparkSession, fetches: DataFrame, table: str, table_root: str,
+                      log_table: str, log_root: str, through_day: dt.date | None = None) -> DataFrame:
+    """The scheduled entry point: load every fetch day up to ``through_day`` not yet in the load log.
+
+    Pending days are loaded in one upsert and then added to ``log_table``.
+    If a run stops between the two, the next run loads those days again,
+    which changes nothing, so runs can be repeated or resumed freely.
+    Batches without a load time are loaded with every run; they lose to any
+    stamped row of the same key.  Returns the stored table.
+    """
+    create_table(spark, log_table, LOAD_LOG, log_root)
+    day = fetch_day(fetches)
+    wanted = day.isNotNull() if through_day is None else (day <= F.lit(through_day))
+    done = spark.table(log_table)
+    pending = (fetches.where(wanted).withColumn("run_day", day)
+               .join(done, "run_day", "left_anti").drop("run_day"))
+    pending_days = pending.select(fetch_day(pending).alias("run_day")).distinct()
+    batch = pending.unionByName(fetches.where(day.isNull()))
+    result = incremental_upsert(spark, stamped_prices(batch), table, table_root)
+    staged_replace(spark, done.unionByName(pending_days).distinct(), log_table, log_root)
+    return result

@@ -220,3 +220,21 @@ def test_refresh_from_csv_files_on_storage(spark, ws, scratch):
     with pytest.raises(Exception):
         loads.refresh_from_csv_files(spark, bad, table, ws.table_root("names"))
     assert content(spark.table(table)) == rows
+
+
+def test_pending_days_resume_and_rerun(spark, sf0001):
+    fetches = spark.read.parquet(f"{sf0001}/price_fetches.parquet")
+    days = sorted(r[0] for r in fetches.select(F.col("fetched_at").cast("date")).distinct().collect()
+                  if r[0] is not None)
+    middle = days[len(days) // 2]
+    ws = new_workspace(spark, "pending")
+    args = (ws.table("t"), ws.table_root("t"), ws.table("log"), ws.table_root("log"))
+    loads.load_pending_days(spark, fetches, *args, through_day=middle)
+    logged = sorted(r[0] for r in spark.table(ws.table("log")).collect())
+    assert logged == [d for d in days if d <= middle]
+    loads.load_pending_days(spark, fetches, *args)           # resume: the rest
+    loads.load_pending_days(spark, fetches, *args)           # rerun: nothing new
+    once = new_workspace(spark, "pending_once")
+    loads.load_price_days(spark, fetches, once.table("t"), once.table_root("t"))
+    assert content(spark.table(ws.table("t"))) == content(spark.table(once.table("t")))
+    assert sorted(r[0] for r in spark.table(ws.table("log")).collect()) == days
