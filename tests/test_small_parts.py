@@ -78,3 +78,9 @@ def test_shared_folder_is_made_only_when_unset(tmp_path):
             assert before == first and str(tmp_path / "shared") in first
         else:
             assert before is None and "sessionmart-checkpoints-" in first
+
+
+def test_command_line_lists_jobs(capsys):
+    main(["--list"])
+    listed = capsys.readouterr().out
+    assert "sessions.monthly_channel_revenue" in listed and "prices.stored_prices" not in listed
