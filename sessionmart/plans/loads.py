@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 
 from sessionmart.operators.latest import latest_per_key
 from sessionmart.schemas import NAME_GENDER, PRICE_KEYS, PRICE_TIES, PRICE_VERSION, STOCK_INFO
-from sessionmart.sinks.tables import append_rows, at_least, create_table, staged_replace
+from sessionmart.schemas import ddl
+from sessionmart.sinks.tables import (append_rows, at_least, create_table, new_version_path,
+                                       staged_replace, table_exists)
 from sessionmart.sources.prices import stamped_prices
 
 
@@ -204,3 +206,44 @@ def load_pending_days(spark: SparkSession, fetches: DataFrame, table: str, table
     result = incremental_upsert(spark, stamped_prices(batch), table, table_root)
     staged_replace(spark, done.unionByName(pending_days).distinct(), log_table, log_root)
     return result
+
+
+def upsert_partitions(spark: SparkSession, batch: DataFrame, table: str, table_root: str, *,
+                      partition_column: str = "date", keys: Sequence[str] = PRICE_KEYS,
+                      version: str = PRICE_VERSION, ties: Sequence[str] = PRICE_TIES,
+                      schema: T.StructType = STOCK_INFO) -> DataFrame:
+    """Keep-latest upsert that rewrites only the partitions a batch touches.
+
+    For stored tables too large to rewrite per load.  ``table`` is
+    partitioned by ``partition_column``, which must be part of ``keys``, so
+    each key lives in one partition.  The stored rows of the touched
+    partitions are read (the others are pruned), merged with the batch by the
+    version rule, written to a staging folder, and then swapped in with
+    Spark's dynamic partition overwrite: every touched partition is replaced
+    whole, untouched ones are not read or written.  Unlike
+    ``incremental_upsert`` the swap is per partition, not all or nothing: if
+    it stops midway some partitions hold the merge and others the old rows,
+    each of them consistent, and running the same load again completes it.
+    """
+    if partition_column not in keys:
+        raise ValueError(f"partition column {partition_column!r} must be one of the keys {list(keys)}")
+    if not table_exists(spark, table):
+        columns = [f for f in schema.fields if f.name != partition_column]
+        part = schema[partition_column]
+        spark.sql(f"CREATE TABLE {table} ({ddl(T.StructType(columns + [part]))}) USING parquet "
+                  f"PARTITIONED BY (`{partition_column}`) LOCATION '{new_version_path(table_root)}'")
+    stored = spark.table(table)
+    touched = batch.select(partition_column).distinct()
+    current = stored.join(touched, stored[partition_column].eqNullSafe(touched[partition_column]), "left_semi")
+    merged = latest_per_key(current.unionByName(batch.select(*stored.columns)), keys, version, ties)
+    staging = new_version_path(f"{table_root.rstrip('/')}/_staging")
+    merged.select(*stored.columns).write.partitionBy(partition_column).parquet(staging)
+    staged = spark.read.schema(stored.schema).parquet(staging).select(*stored.columns)
+    location = (spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+                .where(F.col("col_name") == "Location").first()["data_type"])
+    # Dynamic mode replaces exactly the partitions present in the staged rows.
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_column).parquet(location))
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

@@ -238,3 +238,41 @@ def test_pending_days_resume_and_rerun(spark, sf0001):
     loads.load_price_days(spark, fetches, once.table("t"), once.table_root("t"))
     assert content(spark.table(ws.table("t"))) == content(spark.table(once.table("t")))
     assert sorted(r[0] for r in spark.table(ws.table("log")).collect()) == days
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_partition_upsert_equals_full_upsert_and_skips_untouched(spark, folder):
+    import os
+
+    from sessionmart.sources.prices import stamped_prices
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    fetches = spark.read.parquet(f"{data_dir}/price_fetches.parquet")
+    stock = spark.read.parquet(f"{data_dir}/stock_info.parquet")
+    ids = sorted(r[0] for r in fetches.select("fetch_id").distinct().collect())
+    first, second = fetches.where(F.col("fetch_id") < ids[-1]), fetches.where(F.col("fetch_id") == ids[-1])
+
+    part = new_workspace(spark, "partitioned")
+    full = new_workspace(spark, "full")
+    table = part.table("stock_info")
+    loads.upsert_partitions(spark, stock, table, part.table_root("stock_info"))
+    loads.upsert_partitions(spark, stamped_prices(first), table, part.table_root("stock_info"))
+    before = {r[0]: r[1] for r in spark.table(table)
+              .select("date", F.input_file_name()).distinct().collect()}
+    result = loads.upsert_partitions(spark, stamped_prices(second), table, part.table_root("stock_info"))
+
+    ref = loads.incremental_upsert(spark, stock, full.table("t"), full.table_root("t"))
+    ref = loads.incremental_upsert(spark, stamped_prices(fetches), full.table("t"), full.table_root("t"))
+    assert content(result.select(*ref.columns)) == content(ref)
+
+    touched = {r[0] for r in stamped_prices(second).select("date").distinct().collect()}
+    after = {r[0]: r[1] for r in spark.table(table).select("date", F.input_file_name()).distinct().collect()}
+    untouched = [d for d in before if d not in touched]
+    assert untouched and all(after[d] == before[d] for d in untouched)
+    assert any(after[d] != before.get(d) for d in touched)
+
+
+def test_partition_upsert_needs_the_partition_in_the_key(spark, ws):
+    with pytest.raises(ValueError):
+        loads.upsert_partitions(spark, prices(spark, []), ws.table("p"), ws.table_root("p"),
+                                partition_column="volume")
