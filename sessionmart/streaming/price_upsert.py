@@ -15,17 +15,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionmart.plans.loads import incremental_upsert
+from sessionmart.plans.loads import incremental_upsert, upsert_partitions
 from sessionmart.schemas import PRICE_FETCHES
 from sessionmart.sources.prices import stamped_prices
 
 
 def stream_upsert(spark: SparkSession, source: str, table: str, table_root: str, checkpoint: str,
-                  *, max_files_per_trigger: int | None = None) -> DataFrame:
+                  *, max_files_per_trigger: int | None = None,
+                  partition_column: str | None = None) -> DataFrame:
     """Upsert every price file that has arrived under ``source`` into ``table``.
 
     Runs with ``availableNow``: consumes what is there in one or more
-    micro-batches, then stops.  Returns the stored table.
+    micro-batches, then stops.  Each micro-batch replaces the whole table at
+    once, or, with ``partition_column`` (the table then partitioned by it),
+    only the partitions the micro-batch touches (``upsert_partitions``).
+    Returns the stored table.
     """
     reader = spark.readStream.schema(PRICE_FETCHES)
     if max_files_per_trigger:
@@ -33,7 +37,11 @@ def stream_upsert(spark: SparkSession, source: str, table: str, table_root: str,
     fetches = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incremental_upsert(batch.sparkSession, stamped_prices(batch), table, table_root)
+        rows = stamped_prices(batch)
+        if partition_column:
+            upsert_partitions(batch.sparkSession, rows, table, table_root, partition_column=partition_column)
+        else:
+            incremental_upsert(batch.sparkSession, rows, table, table_root)
 
     query = (fetches.writeStream
              .foreachBatch(upsert)

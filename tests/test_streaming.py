@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from sessionmart.plans import loads
 from sessionmart.schemas import NAME_GENDER_FILES
 from sessionmart.sinks.workspace import new_workspace
@@ -17,7 +19,8 @@ def content(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_stream_upsert_restart_matches_batch(spark, sf001, scratch):
+@pytest.mark.parametrize("partition_column", [None, "date"])
+def test_stream_upsert_restart_matches_batch(spark, sf001, scratch, partition_column):
     fetches = spark.read.parquet(f"{sf001}/price_fetches.parquet")
     stock = spark.read.parquet(f"{sf001}/stock_info.parquet")
     landing = os.path.join(scratch, "landing")
@@ -26,20 +29,23 @@ def test_stream_upsert_restart_matches_batch(spark, sf001, scratch):
 
     ws = new_workspace(spark, "stream_prices")
     table = ws.table("stock_info")
-    loads.full_refresh(spark, stock, table, ws.table_root("stock_info"), schema=stock.schema)
+    if partition_column:
+        loads.upsert_partitions(spark, stock, table, ws.table_root("stock_info"))
+    else:
+        loads.full_refresh(spark, stock, table, ws.table_root("stock_info"), schema=stock.schema)
     checkpoint = os.path.join(scratch, "checkpoint")
     # Land the first half, stream it, then land the rest and restart.
     fetches.where(f"fetch_id < {half}").repartition(3).write.parquet(f"{landing}/part1")
     stream_upsert(spark, f"{landing}/*", table, ws.table_root("stock_info"), checkpoint,
-                  max_files_per_trigger=1)
+                  max_files_per_trigger=1, partition_column=partition_column)
     fetches.where(f"fetch_id >= {half}").repartition(2).write.parquet(f"{landing}/part2")
     result = stream_upsert(spark, f"{landing}/*", table, ws.table_root("stock_info"), checkpoint,
-                           max_files_per_trigger=1)
+                           max_files_per_trigger=1, partition_column=partition_column)
 
     batch = new_workspace(spark, "batch_prices")
     loads.full_refresh(spark, stock, batch.table("t"), batch.table_root("t"), schema=stock.schema)
     want = loads.incremental_upsert(spark, stamped_prices(fetches), batch.table("t"), batch.table_root("t"))
-    assert content(result) == content(want)
+    assert content(result.select(*want.columns)) == content(want)
 
 
 # Made-up landed files arriving out of order, one malformed.
