@@ -217,7 +217,8 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, table: str, table_r
     For stored tables too large to rewrite per load.  ``table`` is
     partitioned by ``partition_column``, which must be part of ``keys``, so
     each key lives in one partition.  The stored rows of the touched
-    partitions are read (the others are pruned), merged with the batch by the
+    partitions are read (the others are pruned by their values, collected
+    from the batch: one per touched partition), merged with the batch by the
     version rule, written to a staging folder, and then swapped in with
     Spark's dynamic partition overwrite: every touched partition is replaced
     whole, untouched ones are not read or written.  Unlike
@@ -233,8 +234,14 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, table: str, table_r
         spark.sql(f"CREATE TABLE {table} ({ddl(T.StructType(columns + [part]))}) USING parquet "
                   f"PARTITIONED BY (`{partition_column}`) LOCATION '{new_version_path(table_root)}'")
     stored = spark.table(table)
-    touched = batch.select(partition_column).distinct()
-    current = stored.join(touched, stored[partition_column].eqNullSafe(touched[partition_column]), "left_semi")
+    # One value per touched partition (a day for each date the batch holds):
+    # as literals they let the scan prune every other partition at planning.
+    touched = [r[0] for r in batch.select(partition_column).distinct().collect()]
+    part = F.col(partition_column)
+    wanted = part.isin([v for v in touched if v is not None])
+    if any(v is None for v in touched):
+        wanted = wanted | part.isNull()
+    current = stored.where(wanted)
     merged = latest_per_key(current.unionByName(batch.select(*stored.columns)), keys, version, ties)
     staging = new_version_path(f"{table_root.rstrip('/')}/_staging")
     merged.select(*stored.columns).write.partitionBy(partition_column).parquet(staging)

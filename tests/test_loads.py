@@ -276,3 +276,22 @@ def test_partition_upsert_needs_the_partition_in_the_key(spark, ws):
     with pytest.raises(ValueError):
         loads.upsert_partitions(spark, prices(spark, []), ws.table("p"), ws.table_root("p"),
                                 partition_column="volume")
+
+
+def test_partition_upsert_reads_only_touched_partitions(spark, ws, monkeypatch):
+    table = ws.table("pruned")
+    rows = [("AAAA", dt.date(2023, 7, d), 1.0, 1.0, 1.0, 1.0, 1, T1) for d in range(1, 11)]
+    loads.upsert_partitions(spark, prices(spark, rows), table, ws.table_root("pruned"))
+    seen = []
+    original = loads.latest_per_key
+
+    def spy(df, *args, **kwargs):
+        seen.append(df)
+        return original(df, *args, **kwargs)
+
+    monkeypatch.setattr(loads, "latest_per_key", spy)
+    batch = prices(spark, [("AAAA", dt.date(2023, 7, 3), 2.0, 2.0, 2.0, 2.0, 2, T2)])
+    result = loads.upsert_partitions(spark, batch, table, ws.table_root("pruned"))
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert "(date#" in plan and "= 2023-07-03)]" in plan and "PartitionFilters: []" not in plan
+    assert result.count() == 10 and result.where("close = 2.0").count() == 1
