@@ -295,3 +295,19 @@ def test_partition_upsert_reads_only_touched_partitions(spark, ws, monkeypatch):
     plan = seen[0]._jdf.queryExecution().executedPlan().toString()
     assert "(date#" in plan and "= 2023-07-03)]" in plan and "PartitionFilters: []" not in plan
     assert result.count() == 10 and result.where("close = 2.0").count() == 1
+
+
+def test_upsert_key_is_a_parameter(spark, ws):
+    rows = [("AAAA", D1, 1.0, 1.0, 1.0, 1.0, 1, T1), ("BBBB", D1, 2.0, 2.0, 2.0, 2.0, 2, T2)]
+    by_date = loads.incremental_upsert(spark, prices(spark, rows), ws.table("by_date"),
+                                       ws.table_root("by_date"), keys=["date"])
+    assert content(by_date) == [("BBBB", D1, 2.0, 2.0, 2.0, 2.0, 2, T2)]
+    by_symbol = loads.incremental_upsert(spark, prices(spark, rows), ws.table("by_symbol"),
+                                         ws.table_root("by_symbol"))
+    assert len(content(by_symbol)) == 2
+
+
+def test_stamp_given_at_load(spark, ws):
+    batch = prices(spark, [("AAAA", D1, 1.0, 1.0, 1.0, 1.0, 1, None)])
+    result = loads.incremental_upsert(spark, batch, ws.table("stamped"), ws.table_root("stamped"), loaded_at=T3)
+    assert [r.created_date for r in result.collect()] == [T3]
