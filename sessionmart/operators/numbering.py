@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,12 @@ _SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def _keys(batch: pa.RecordBatch) -> np.ndarray:
-    return np.asarray(batch.column(_GROUP).to_pylist(), dtype=object)
+def _changes(keys: pa.Array) -> np.ndarray:
+    """For each row after the first, whether its group key differs from the row before (in Arrow)."""
+    n = len(keys)
+    if n < 2:
+        return np.zeros(0, dtype=bool)
+    return pc.not_equal(keys.slice(1), keys.slice(0, n - 1)).to_numpy(zero_copy_only=False)
 
 
 def _summarize(batches):
@@ -59,12 +64,12 @@ def _summarize(batches):
         n = batch.num_rows
         if n == 0:
             continue
-        keys = _keys(batch)
+        keys = batch.column(_GROUP)
         if part is None:
             part = batch.column(_PART)[0].as_py()
-            first = keys[0]
-        tail = keys[-1]
-        differs = np.nonzero(keys != tail)[0]
+            first = keys[0].as_py()
+        tail = keys[n - 1].as_py()
+        differs = np.nonzero(pc.not_equal(keys, pa.scalar(tail, pa.string())).to_numpy(zero_copy_only=False))[0]
         run = n if len(differs) == 0 else n - 1 - int(differs[-1])
         last_rows = last_rows + run if (len(differs) == 0 and tail == last) else run
         last = tail
@@ -103,20 +108,21 @@ def _numberer(offsets, names: list[str], seq_name: str):
             n = batch.num_rows
             if n == 0:
                 continue
-            keys = _keys(batch)
+            keys = batch.column(_GROUP)
+            head = keys[0].as_py()
             if not started:
-                carry_key = keys[0]
+                carry_key = head
                 carry_rows = offsets.value.get(batch.column(_PART)[0].as_py(), 0)
                 started = True
             idx = np.arange(n)
             is_new = np.empty(n, dtype=bool)
-            is_new[0] = keys[0] != carry_key
-            is_new[1:] = keys[1:] != keys[:-1]
+            is_new[0] = head != carry_key
+            is_new[1:] = _changes(keys)
             start = np.maximum.accumulate(np.where(is_new, idx, 0))
             seq = idx - start + 1
             if not is_new[0]:
                 seq[start == 0] += carry_rows
-            carry_key, carry_rows = keys[-1], int(seq[-1])
+            carry_key, carry_rows = keys[n - 1].as_py(), int(seq[-1])
             columns = [batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays(
                 columns + [pa.array(seq, type=pa.int32())], names=names + [seq_name])
