@@ -7,14 +7,20 @@ accuracy on unseen documents can be read off the result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmart.llm import quality, simhash, toxicity
+from sessionmart.llm import embeddings, mixing, packing, passages, pii, quality, rules, secrets, simhash, toxicity
 from sessionmart.llm.storage import stored
 from sessionmart.sources.tables import read_table
 
 
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % 5 == 0
 
@@ -44,3 +50,65 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near-duplicates under its label, their group, and whether it stands for the group."""
+    found = embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), least=0.93)
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        F.coalesce(F.col("component") == F.col("vec_id"), F.lit(False)).alias("kept"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents as token pieces in sequences of 2048, with a checksum of each piece's tokens.
+
+    ``tokenizer`` is a byte-level BPE file; by default ``byte_bpe_50k.json``
+    in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer or default_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs sources 3, 1, 2 in turn and repeats them up to twice."""
+    sizes = stored(mixing.document_sizes(read_table(spark, data_dir, "documents")), "sizes")
+    return mixing.mix_sources(sizes).select("doc_id", "size", "source_size", "target",
+                                            (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document, or an earlier place in it, already has."""
+    found = passages.without_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "text", "removed_sentences")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts per kind and a checksum of those told by their form."""
+    spans = F.col("spans")
+
+    def of(*kinds: str) -> Column:
+        numbers = [list(secrets.PATTERNS).index(k) for k in kinds]
+        return F.filter(spans, lambda s: s["kind"].isin(numbers))
+
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in secrets.BY_FORM],
+                        F.sha2(secrets.span_text(of(*secrets.BY_FORM)), 256).alias("base_sha256"),
+                        secrets.span_text(spans).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of words, symbols and repeats per document, and whether it is long, varied and typical enough to keep."""
+    judged = rules.judge_documents(read_table(spark, data_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & F.col("typical")).alias("kept"),
+                         "character_distance", "word_distance")
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document's text with personal numbers, addresses and dates replaced by pseudonyms of the same format.
+
+    Pass a secret ``key`` in production: it decides the pseudonyms, and undoes them.
+    """
+    return pii.pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from sessionmart.llm.batches import map_texts, sorted_groups
 from sessionmart.llm.graph import connected_components, join_labels
 from sessionmart.llm.storage import stored
+from sessionmart.llm.tiles import tile_pairs
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -94,17 +95,9 @@ def similar_fingerprints(prints: DataFrame, name: str = "fingerprint", distance:
     blocks = F.array(*[F.shiftrightunsigned(F.col("p"), int(a)).bitwiseAND((1 << int(b - a)) - 1)
                        for a, b in zip(edges, edges[1:])])
     rows = prints.select(F.col(name).alias("p")).where("p IS NOT NULL").select("p", F.posexplode(blocks).alias("block", "value"))
-    crowded = (rows.groupBy("block", "value").count().where(F.col("count") > tile_rows)
-               .select("block", "value", F.ceil(F.col("count") / tile_rows).alias("tiles")))
-    rows = (rows.join(crowded, ["block", "value"], "left")
-            .withColumn("tiles", F.coalesce("tiles", F.lit(1)))
-            .withColumn("own", F.pmod(F.xxhash64("p"), "tiles"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-            .select("p", (F.col("own") > F.col("other")).cast("int").alias("side"),
-                    F.struct("block", "value", F.least("own", "other"), F.greatest("own", "other")).alias("pair")))
+    rows = tile_pairs(rows, ["block", "value"], "p", tile_rows)
     # One long per pair of tiles keeps the sort and the search for group ends cheap.
-    pair = F.shiftleft(F.col("pair.block").cast("long"), 58) + F.shiftleft(F.col("pair.value"), 36) \
-        + F.shiftleft(F.col("pair.col3"), 18) + F.col("pair.col4")
+    pair = F.shiftleft(F.col("block").cast("long"), 58) + F.shiftleft("value", 36) + F.shiftleft("low", 18) + F.col("high")
     rows = rows.select("p", "side", pair.alias("tile")).repartition("tile").sortWithinPartitions("tile")
 
     def compare(batches):
@@ -136,3 +129,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     smallest = owner.groupBy("group").agg(F.min("first").alias("component"))
     named = owner.join(smallest, "group").select("p", "component")
     return prints.join(named, prints["fingerprint"] == named["p"]).select(key, "fingerprint", "component")
+
+
+def one_of_each_group(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
+                      distance: int = 4) -> DataFrame:
+    """``documents`` with one row, that of the smallest key, for each group of near-duplicates.
+
+    Rows with a null key cannot be told apart by it and stay.
+    """
+    found = near_duplicates(documents, key, text, shingle, distance)
+    stay = found.where(F.col(key) == F.col("component")).select(F.col(key).alias("__stay")).distinct()
+    rows = documents.join(stay, documents[key] == F.col("__stay")).drop("__stay").dropDuplicates([key])
+    return rows.unionByName(documents.where(F.col(key).isNull()))
