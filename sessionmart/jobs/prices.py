@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionmart.functions.dates import load_timestamp, text_to_date
-from sessionmart.operators.groups import asc_nulls_last, attach_group_values, order_key
+from sessionmart.operators.groups import asc_nulls_last, order_key
 from sessionmart.operators.latest import latest_per_key
-from sessionmart.operators.numbering import number_rows
 from sessionmart.plans import loads
 from sessionmart.schemas import PRICE_KEYS, PRICE_TIES, PRICE_VERSION, STOCK_INFO
 from sessionmart.sinks import tables
@@ -149,12 +148,17 @@ def latest_fetched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(stamped_prices(_fetches(spark, data_dir)), PRICE_KEYS, PRICE_VERSION, PRICE_TIES)
 
 
+def _versions():
+    # A trading day is in the batches of the 21 days that follow it, so each group is small enough for a window.
+    return Window.partitionBy("symbol", "date")
+
+
 def price_version_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of each symbol and day numbered from newest to oldest."""
     history = price_history(spark, data_dir)
     order = [F.col("fetched_at").desc_nulls_last()] + \
             [F.col(c).desc_nulls_last() for c in PRICE_TIES] + [F.col("fetch_id").desc()]
-    numbered = number_rows(history, order, ["symbol", "date"], "seq")
+    numbered = history.withColumn("seq", F.row_number().over(_versions().orderBy(*order)))
     return numbered.select("symbol", "date", "fetch_id", "fetched_at", "close", "seq")
 
 
@@ -165,14 +169,14 @@ def _report_key():
 def first_reported_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched bar with the close first reported for its symbol and day."""
     rows = price_history(spark, data_dir).select("symbol", "date", "fetch_id", "fetched_at", "close")
-    out = attach_group_values(rows, ["symbol", "date"], {"first_close": F.min_by("close", _report_key())})
+    out = rows.withColumn("first_close", F.min_by("close", _report_key()).over(_versions()))
     return out.select("symbol", "date", "fetch_id", "close", "first_close")
 
 
 def last_reported_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched bar with the close last reported for its symbol and day (unstamped fetches count as latest)."""
     rows = price_history(spark, data_dir).select("symbol", "date", "fetch_id", "fetched_at", "close")
-    out = attach_group_values(rows, ["symbol", "date"], {"last_close": F.max_by("close", _report_key())})
+    out = rows.withColumn("last_close", F.max_by("close", _report_key()).over(_versions()))
     return out.select("symbol", "date", "fetch_id", "close", "last_close")
 
 
@@ -202,11 +206,11 @@ def upsert_fetched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_price_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored price table after the scheduled daily load has run every pending fetch day."""
+    """The stored price table after the scheduled daily load has run over every pending batch."""
     ws = new_workspace(spark, "price_daily")
     table = stored_prices(spark, data_dir, ws)
-    return loads.load_pending_days(spark, _fetches(spark, data_dir), table, ws.table_root("stock_info"),
-                                   ws.table("load_log"), ws.table_root("load_log"))
+    return loads.load_pending_batches(spark, _fetches(spark, data_dir), table, ws.table_root("stock_info"),
+                                      ws.table("load_log"), ws.table_root("load_log"))
 
 
 def latest_price_copy(spark: SparkSession, data_dir: str) -> DataFrame:

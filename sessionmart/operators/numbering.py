@@ -125,13 +125,13 @@ def _numberer(offsets, names: list[str], seq_name: str):
             carry_key, carry_rows = keys[n - 1].as_py(), int(seq[-1])
             columns = [batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays(
-                columns + [pa.array(seq, type=pa.int32())], names=names + [seq_name])
+                columns + [pa.array(seq, type=pa.int64())], names=names + [seq_name])
     return number
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
                 name: str = "seq", num_partitions: int | None = None) -> DataFrame:
-    """``df`` with ``name`` = 1, 2, 3, ... within each ``partition_by`` group in ``order``.
+    """``df`` with the long ``name`` = 1, 2, 3, ... within each ``partition_by`` group in ``order``.
 
     ``order`` should make the order total; rows that tie on every order
     column get consecutive numbers in an unspecified order.  Null group keys
@@ -146,15 +146,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[s
     group = (F.to_json(F.struct(*[F.col(c) for c in partition_by]))
              if partition_by else F.lit(""))
     sort_cols = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
-    staged = (df.withColumn(_GROUP, group)
-              .repartitionByRange(*([num_partitions] if num_partitions else []), *sort_cols)
+    staged = (df.repartitionByRange(*([num_partitions] if num_partitions else []), *sort_cols)
               .sortWithinPartitions(*sort_cols)
               .checkpoint(eager=True)
+              .withColumn(_GROUP, group)
               .withColumn(_PART, F.spark_partition_id()))
     summary = staged.select(_PART, _GROUP).mapInArrow(_summarize, _SUMMARY_SCHEMA).collect()
     # Offsets exist only where a group continues from an earlier partition:
     # at most one per partition, shipped once per executor.
     offsets = spark.sparkContext.broadcast(partition_offsets([r.asDict() for r in summary]))
     names = list(df.columns)
-    out_schema = T.StructType(list(df.schema.fields) + [T.StructField(name, T.IntegerType(), True)])
+    out_schema = T.StructType(list(df.schema.fields) + [T.StructField(name, T.LongType(), True)])
     return staged.mapInArrow(_numberer(offsets, names, name), out_schema)

@@ -44,8 +44,9 @@ def join_left_chain(channels: DataFrame, timestamps: DataFrame, transactions: Da
     The inner join is keyed on the timestamp row's sessionid, so a payment
     whose session has no timestamp never appears.
     """
-    timed = timestamps.join(transactions, "sessionid", "left")
-    return (channels.join(timed, "sessionid", "left")
+    timed = timestamps.join(transactions, "sessionid", "left").withColumnRenamed("sessionid", "__timed")
+    # The null-safe key puts a fresh shuffle under both sides, which lets adaptive execution split a hot session.
+    return (channels.join(timed, F.col("sessionid").eqNullSafe(F.col("__timed")), "left")
             .select("userid", "sessionid", "channel", "ts", "refunded", "amount"))
 
 

@@ -72,7 +72,8 @@ def session_order() -> list[Column]:
 
 def number_sessions(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     """``join_left`` rows numbered per user from oldest to newest (``seq``)."""
-    return number_rows(join_left(channels, timestamps), session_order(), ["userid"], "seq")
+    numbered = number_rows(join_left(channels, timestamps), session_order(), ["userid"], "seq")
+    return numbered.withColumn("seq", F.col("seq").cast("int"))
 
 
 def sessions_with_first_channel(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def top_k_revenue(channels: DataFrame, timestamps: DataFrame, transactions: Data
 def revenue_ranking(channels: DataFrame, timestamps: DataFrame, transactions: DataFrame) -> DataFrame:
     """Every user by gross revenue, largest first, with its 1-based ``position``."""
     revenue = revenue_per_user(channels, timestamps, transactions)
-    return number_rows(revenue, _revenue_order(), name="position")
+    return number_rows(revenue, _revenue_order(), name="position").withColumn("position", F.col("position").cast("int"))
 
 
 # --- funnel -------------------------------------------------------------------
@@ -234,7 +235,7 @@ def monthly_channels_in_order(channels: DataFrame, timestamps: DataFrame,
     """The (yearMonth, channel) groups ordered by channel then month, nulls last, with ``position``."""
     groups = monthly_channel_revenue(channels, timestamps, transactions).select("yearMonth", "channel")
     order = [F.col("channel").asc_nulls_last(), F.col("yearMonth").asc_nulls_last()]
-    return number_rows(groups, order, name="position")
+    return number_rows(groups, order, name="position").withColumn("position", F.col("position").cast("int"))
 
 
 # --- activity -----------------------------------------------------------------

@@ -10,6 +10,7 @@ shuffle on the key), and writes the result as the next version.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from sessionmart.sinks.tables import (append_rows, at_least, create_table, new_v
                                        staged_replace, table_exists)
 from sessionmart.sources.prices import stamped_prices
 
+log = logging.getLogger(__name__)
+
 
 def full_refresh(spark: SparkSession, records: DataFrame, table: str, table_root: str,
                  schema: T.StructType = NAME_GENDER) -> DataFrame:
@@ -149,6 +152,13 @@ def newest_well_formed(files: DataFrame):
     return newest
 
 
+def malformed_files(files: DataFrame) -> list[str]:
+    """Names of the landed files that hold a record without exactly two fields."""
+    from sessionmart.sources.csv_text import checked_files
+
+    return sorted(r[0] for r in checked_files(files).where(~F.col("well_formed")).select("file_name").collect())
+
+
 def refresh_from_files(spark: SparkSession, files: DataFrame, table: str, table_root: str) -> DataFrame:
     """Load every landed file in (fetched_at, file_name) order, each as a full refresh.
 
@@ -160,6 +170,8 @@ def refresh_from_files(spark: SparkSession, files: DataFrame, table: str, table_
     """
     from sessionmart.sources.csv_text import csv_records
 
+    for name in malformed_files(files):
+        log.warning("skipped malformed file %s", name)
     newest = newest_well_formed(files)
     if newest is None:
         create_table(spark, table, NAME_GENDER, table_root)
@@ -182,29 +194,41 @@ def refresh_from_csv_files(spark: SparkSession, paths: str | list[str], table: s
     return full_refresh(spark, records, table, table_root)
 
 
-LOAD_LOG = T.StructType([T.StructField("run_day", T.DateType())])
+LOAD_LOG = T.StructType([T.StructField("fetch_id", T.LongType())])
 
 
-def load_pending_days(spark: SparkSession, fetches: DataFrame, table: str, table_root: str,
-                      log_table: str, log_root: str, through_day: dt.date | None = None) -> DataFrame:
-    """The scheduled entry point: load every fetch day up to ``through_day`` not yet in the load log.
+def load_pending_batches(spark: SparkSession, fetches: DataFrame, table: str, table_root: str,
+                         log_table: str, log_root: str, through_day: dt.date | None = None) -> DataFrame:
+    """The scheduled entry point: load every batch fetched up to ``through_day`` that is not yet in the load log.
 
-    Pending days are loaded in one upsert and then added to ``log_table``.
-    If a run stops between the two, the next run loads those days again,
-    which changes nothing, so runs can be repeated or resumed freely.
-    Batches without a load time are loaded with every run; they lose to any
-    stamped row of the same key.  Returns the stored table.
+    Batches are logged one by one, so one that lands after its day was loaded
+    is picked up by the next run.  The pending ids are fixed in storage first;
+    exactly those batches are loaded in one upsert and then logged.  If a run
+    stops between the two, the next run loads them again, which changes
+    nothing.  Batches without a load time belong to every day; they lose to
+    any stamped row of the same key.  Returns the stored table.
     """
     create_table(spark, log_table, LOAD_LOG, log_root)
+    create_table(spark, table, STOCK_INFO, table_root)
     day = fetch_day(fetches)
-    wanted = day.isNotNull() if through_day is None else (day <= F.lit(through_day))
-    done = spark.table(log_table)
-    pending = (fetches.where(wanted).withColumn("run_day", day)
-               .join(done, "run_day", "left_anti").drop("run_day"))
-    pending_days = pending.select(fetch_day(pending).alias("run_day")).distinct()
-    batch = pending.unionByName(fetches.where(day.isNull()))
+    wanted = F.lit(True) if through_day is None else (day.isNull() | (day <= F.lit(through_day)))
+    path = new_version_path(f"{log_root.rstrip('/')}/_pending")
+    (fetches.where(wanted).groupBy("fetch_id").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"),
+                                                   F.count_if(F.col("fetched_at").isNull()).alias("unstamped"))
+     .join(spark.table(log_table), "fetch_id", "left_anti").write.parquet(path))
+    pending = spark.read.parquet(path)
+    span = pending.agg(F.count("*").alias("batches"), F.min("first").alias("first"), F.max("last").alias("last"),
+                       F.sum("unstamped").alias("unstamped")).first()
+    if not span["batches"]:
+        return spark.table(table)
+    # As plain limits on a stored column these let the scan skip files that hold no pending batch.
+    at = F.col("fetched_at")
+    within = at.between(F.lit(span["first"]), F.lit(span["last"])) if span["first"] is not None else F.lit(False)
+    if span["unstamped"]:
+        within = within | at.isNull()
+    batch = fetches.where(within).join(pending.select("fetch_id"), "fetch_id", "left_semi")
     result = incremental_upsert(spark, stamped_prices(batch), table, table_root)
-    staged_replace(spark, done.unionByName(pending_days).distinct(), log_table, log_root)
+    append_rows(pending.select("fetch_id"), log_table)
     return result
 
 

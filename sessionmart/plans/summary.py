@@ -18,6 +18,7 @@ same table.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -83,6 +84,7 @@ class SummaryRun:
     published: bool = False
     row_count: int | None = None
     report: list[dict] = field(default_factory=list)
+    error: Exception | None = None
 
 
 def staged_name(spec: SummarySpec) -> str:
@@ -118,6 +120,22 @@ def output_checks(spec: SummarySpec, staged: str) -> list[CountCheck | SqlCheck]
     return checks
 
 
+def _recreate(spark: SparkSession, target: str, definition: str) -> None:
+    """Create ``target`` anew; an existing table is set aside until that has worked, and put back if it fails."""
+    old = f"{target}_{uuid.uuid4().hex[:12]}"
+    existed = table_exists(spark, target)
+    if existed:
+        spark.sql(f"ALTER TABLE {target} RENAME TO {old}")
+    try:
+        spark.sql(f"CREATE TABLE {target} {definition}")
+    except Exception:
+        if existed:
+            spark.sql(f"ALTER TABLE {old} RENAME TO {target}")
+        raise
+    if existed:
+        drop_table(spark, old)
+
+
 def build_summary(spark: SparkSession, spec: SummarySpec, ws: Workspace) -> SummaryRun:
     """Check, stage, check and publish ``spec`` into workspace ``ws``."""
     run = SummaryRun(spec.table)
@@ -142,8 +160,7 @@ def build_summary(spark: SparkSession, spec: SummarySpec, ws: Workspace) -> Summ
         spark.catalog.refreshTable(target)
     else:
         # New table, or the query's columns changed: (re)create it at the staged files.
-        drop_table(spark, target)
-        spark.sql(f"CREATE TABLE {target} ({ddl(schema)}) USING parquet LOCATION '{path}'")
+        _recreate(spark, target, f"({ddl(schema)}) USING parquet LOCATION '{path}'")
     drop_table(spark, staged)
     run.published = True
     run.row_count = spark.table(target).count()
@@ -160,7 +177,7 @@ def build_summaries(spark: SparkSession, specs: Sequence[SummarySpec], ws: Works
     """Build several summaries; each is checked and published on its own.
 
     Specs publish different tables, so they run concurrently as separate
-    Spark jobs.  Every spec is reported (logged) first; if any check failed,
+    Spark jobs.  Every spec is reported (logged) first; if any build or check failed,
     ``SummariesFailed`` is raised afterwards with all runs, and the tables of
     failed specs are left as they were.
     """
@@ -169,15 +186,18 @@ def build_summaries(spark: SparkSession, specs: Sequence[SummarySpec], ws: Works
             return build_summary(spark, spec, ws)
         except SummaryCheckFailed as failed:
             return failed.run
+        except Exception as error:  # reported with the other specs' results, then raised
+            return SummaryRun(spec.table, error=error)
 
     with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
         runs = list(pool.map(one, specs))
     for run in runs:
-        log.info("summary %s: inputs %s, output %s, published %s, rows %s", run.table_name,
-                 run.input_passed, run.output_passed, run.published, run.row_count)
+        log.info("summary %s: inputs %s, output %s, published %s, rows %s, error %s", run.table_name,
+                 run.input_passed, run.output_passed, run.published, run.row_count, run.error)
     failed = [r.table_name for r in runs if not r.published]
     if failed:
-        raise SummariesFailed(f"checks failed for {failed}; those tables were left unchanged", runs)
+        raise SummariesFailed(f"builds or checks failed for {failed}; those tables were left unchanged", runs) from next(
+            (r.error for r in runs if r.error), None)
     return runs
 
 

@@ -43,13 +43,17 @@ def new_version_path(table_root: str) -> str:
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, table_root: str,
-                 defaults: dict[str, str] | None = None) -> bool:
+                 defaults: dict[str, str] | None = None, replace: bool = False) -> bool:
     """Create table ``name`` with ``schema`` if it is missing; True if it was created.
 
+    With ``replace`` an existing table is dropped first.
+
     ``defaults`` maps a column to a SQL default expression, for example
     ``{"created_date": "localtimestamp()"}``: an insert that leaves the
     column out stores the value of the expression.
     """
+    if replace:
+        drop_table(spark, name)
     if table_exists(spark, name):
         return False
     columns = []
@@ -135,6 +139,19 @@ def staged_replace(spark: SparkSession, df: DataFrame, name: str, table_root: st
     return spark.table(name)
 
 
+def unused_versions(spark: SparkSession, name: str, table_root: str) -> list[str]:
+    """Version folders under ``table_root`` that table ``name`` no longer points at, for an operator to review.
+
+    Nothing is removed.  A snapshot or a running query may still read one.
+    """
+    current = (spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location")
+               .first()["data_type"].rstrip("/").rsplit("/", 1)[-1])
+    root = spark._jvm.org.apache.hadoop.fs.Path(table_root)
+    found = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+    return sorted(f.getPath().toString() for f in found
+                  if f.getPath().getName().startswith("v-") and f.getPath().getName() != current)
+
+
 def clear_table(spark: SparkSession, name: str, table_root: str) -> DataFrame:
     """Remove all rows of table ``name`` and keep its schema (a switch to an empty version)."""
     empty = spark.createDataFrame([], spark.table(name).schema)

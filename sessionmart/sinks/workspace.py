@@ -2,8 +2,8 @@
 
 Everything goes under the cluster's shared folder, the session's checkpoint
 directory (``spark.checkpoint.dir``), so that it survives the loss of any
-executor.  Only when a session names no such folder, as in a local run, is
-one made for it.
+executor.  Only a local session that names no such folder gets one made for
+it; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -18,6 +18,11 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 
+def shares_local_folders(master: str) -> bool:
+    """Whether driver and executors of this master are one process, so that a local folder will do."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint directory, set to a fresh local one only if unset."""
     sc = spark.sparkContext
@@ -25,6 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not shares_local_folders(sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share: jobs keep their tables and "
+                           "checkpoints under it")
     if not configured:
         configured = tempfile.mkdtemp(prefix="sessionmart-checkpoints-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)

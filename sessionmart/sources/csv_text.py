@@ -30,14 +30,15 @@ from sessionmart.schemas import NAME_GENDER
 STRIP = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 # A quoted field: opening quote at the start of a field, then up to the
 # closing quote (doubled quotes inside), or to the end if it never closes.
-QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*(?:"|$)'
-_QUOTED = r'"(?:[^"]|"")*"[^,]*'
-_UNCLOSED = r'"(?:[^"]|"")*'
+# Possessive repeats never step back, so a field may be of any length.
+QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+(?:"|$)'
+_QUOTED = r'"(?:[^"]++|"")*+"[^,]*'
+_UNCLOSED = r'"(?:[^"]++|"")*+'
 _PLAIN = r'[^,"][^,]*'
 # A record of exactly two fields; group 1 and 2 are their raw text.
 TWO_FIELDS = rf"(?s)^({_QUOTED}|{_PLAIN}|),({_QUOTED}|{_UNCLOSED}|{_PLAIN}|)$"
 # Raw quoted field: group 1 inside the quotes, group 2 text after the closing quote.
-_UNQUOTE = r'(?s)^"((?:[^"]|"")*)"?(.*)$'
+_UNQUOTE = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 
 def strip_text(body: Column) -> Column:

@@ -131,3 +131,16 @@ def test_read_landed_csv_files(spark, scratch):
         f.write("name,gender\nBad,F,2019\n")
     with pytest.raises(Exception):
         csv_text.read_landed_csv(spark, folder).select("name", "gender").collect()
+
+
+@pytest.mark.parametrize("field,value,fields", [
+    ('"' + "x" * 200_000 + '"', "x" * 200_000, 2),
+    ('"' + '""' * 50_000 + '"', '"' * 50_000, 2),
+    ('"' + "x" * 100_000, None, 1),  # never closed, so it takes the rest of the line
+])
+def test_long_quoted_fields(spark, field, value, fields):
+    files = spark.createDataFrame([("long.csv", None, f"name,gender\n{field},F")],
+                                  "file_name string, fetched_at timestamp_ntz, body string")
+    report = csv_text.csv_line_report(files).collect()
+    assert [r.fields for r in report] == ([] if fields == 2 else [fields])
+    assert [r.name for r in csv_text.csv_records(files).collect()] == ([value] if fields == 2 else [])

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionmart.plans import loads
-from sessionmart.schemas import NAME_GENDER_FILES, STOCK_INFO
+from sessionmart.schemas import NAME_GENDER_FILES, PRICE_FETCHES, STOCK_INFO
 from sessionmart.sinks import tables
 from sessionmart.sinks.workspace import new_workspace
+from sessionmart.sources.prices import stamped_prices
 
 D1, D2 = dt.date(2023, 7, 3), dt.date(2023, 7, 4)
 T1, T2, T3 = dt.datetime(2023, 5, 5), dt.datetime(2023, 6, 6), dt.datetime(2023, 7, 7)
@@ -222,22 +223,55 @@ def test_refresh_from_csv_files_on_storage(spark, ws, scratch):
     assert content(spark.table(table)) == rows
 
 
-def test_pending_days_resume_and_rerun(spark, sf0001):
+def test_pending_batches_resume_and_rerun(spark, sf0001):
     fetches = spark.read.parquet(f"{sf0001}/price_fetches.parquet")
     days = sorted(r[0] for r in fetches.select(F.col("fetched_at").cast("date")).distinct().collect()
                   if r[0] is not None)
     middle = days[len(days) // 2]
     ws = new_workspace(spark, "pending")
     args = (ws.table("t"), ws.table_root("t"), ws.table("log"), ws.table_root("log"))
-    loads.load_pending_days(spark, fetches, *args, through_day=middle)
+    loads.load_pending_batches(spark, fetches, *args, through_day=middle)
+    batches = {r[0]: r[1] for r in fetches.select("fetch_id", F.col("fetched_at").cast("date")).distinct().collect()}
     logged = sorted(r[0] for r in spark.table(ws.table("log")).collect())
-    assert logged == [d for d in days if d <= middle]
-    loads.load_pending_days(spark, fetches, *args)           # resume: the rest
-    loads.load_pending_days(spark, fetches, *args)           # rerun: nothing new
+    assert logged == sorted(i for i, d in batches.items() if d is None or d <= middle)
+    loads.load_pending_batches(spark, fetches, *args)           # resume: the rest
+    loads.load_pending_batches(spark, fetches, *args)           # rerun: nothing new
     once = new_workspace(spark, "pending_once")
     loads.load_price_days(spark, fetches, once.table("t"), once.table_root("t"))
     assert content(spark.table(ws.table("t"))) == content(spark.table(once.table("t")))
-    assert sorted(r[0] for r in spark.table(ws.table("log")).collect()) == days
+    assert sorted(r[0] for r in spark.table(ws.table("log")).collect()) == sorted(batches)
+
+
+def test_batches_landing_after_their_day_was_loaded(spark, ws):
+    def fetch(symbol, close, at, fetch_id):
+        return (symbol, "2023-07-03 00:00:00", 1.0, 2.0, 0.5, close, 10, at, fetch_id)
+
+    first = [fetch("AAAA", 1.5, T1, 1), fetch("BBBB", 3.0, None, 2)]
+    late = [fetch("AAAA", 1.7, T1 + dt.timedelta(hours=1), 3), fetch("CCCC", 9.0, T1, 4)]
+    args = (ws.table("late"), ws.table_root("late"), ws.table("late_log"), ws.table_root("late_log"))
+    loads.load_pending_batches(spark, spark.createDataFrame(first, PRICE_FETCHES), *args)
+    everything = spark.createDataFrame(first + late, PRICE_FETCHES)
+    got = loads.load_pending_batches(spark, everything, *args)
+    want = loads.incremental_upsert(spark, stamped_prices(everything), ws.table("all"), ws.table_root("all"))
+    assert content(got) == content(want)
+    assert {r.symbol: r.close for r in got.collect()} == {"AAAA": 1.7, "BBBB": 3.0, "CCCC": 9.0}
+
+
+def test_unused_versions_and_replacing_create(spark, ws):
+    table = stored(spark, ws, [("AAAA", D1, 1.0, 1.0, 1.0, 1.0, 1, T1)], "versions")
+    assert tables.unused_versions(spark, table, ws.table_root("versions")) == []
+    tables.clear_table(spark, table, ws.table_root("versions"))
+    assert len(tables.unused_versions(spark, table, ws.table_root("versions"))) == 1
+    assert not tables.create_table(spark, table, STOCK_INFO, ws.table_root("versions"))
+    assert tables.create_table(spark, table, STOCK_INFO, ws.table_root("versions"), replace=True)
+
+
+def test_malformed_files_are_named(spark, ws, caplog):
+    files = spark.createDataFrame([("good.csv", T1, "name,gender\nAda,F"), ("bad.csv", T2, "name,gender\nAda")],
+                                  NAME_GENDER_FILES)
+    with caplog.at_level("WARNING"):
+        assert loads.refresh_from_files(spark, files, ws.table("names"), ws.table_root("names")).count() == 1
+    assert "bad.csv" in caplog.text and "good.csv" not in caplog.text
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

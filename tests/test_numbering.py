@@ -110,3 +110,14 @@ def test_batch_functions_carry_groups_across_batches_and_partitions():
         seen[k] = seen.get(k, 0) + 1
         want.append(seen[k])
     assert got == want
+
+
+def test_numbers_go_beyond_32_bits():
+    from sessionmart.operators import numbering
+
+    class Shipped:  # stands in for the broadcast variable
+        value = {3: 2 ** 31 + 5}
+
+    number = numbering._numberer(Shipped, ["v"], "seq")
+    got = [x for batch in number(_batches(["a", "a", "b"], 3, 7)) for x in batch.column("seq").to_pylist()]
+    assert got == [2 ** 31 + 6, 2 ** 31 + 7, 1]

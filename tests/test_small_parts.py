@@ -84,3 +84,11 @@ def test_command_line_lists_jobs(capsys):
     main(["--list"])
     listed = capsys.readouterr().out
     assert "sessions.monthly_channel_revenue" in listed and "prices.stored_prices" not in listed
+
+
+@pytest.mark.parametrize("master,local", [("local", True), ("local[4]", True), ("local-cluster[2,1,1024]", False),
+                                          ("yarn", False), ("spark://host:7077", False)])
+def test_only_a_local_session_may_use_a_local_folder(master, local):
+    from sessionmart.sinks.workspace import shares_local_folders
+
+    assert shares_local_folders(master) is local

@@ -8,7 +8,7 @@ import pytest
 
 from sessionmart.operators.keys import key_violations
 from sessionmart.plans.checks import CountCheck
-from sessionmart.plans.summary import (SummaryCheckFailed, SummarySpec, build_summary,
+from sessionmart.plans.summary import (SummariesFailed, SummaryCheckFailed, SummarySpec, build_summaries, build_summary,
                                        mau_summary_spec)
 from sessionmart.schemas import NPS, SESSION_TIMESTAMP, USER_SESSION_CHANNEL
 from sessionmart.sinks.workspace import fresh_name, new_workspace
@@ -103,3 +103,24 @@ def test_spec_from_dict_of_sql(spark, views):
     with pytest.raises(SummaryCheckFailed):
         build_summary(spark, failing, ws)
     assert spark.table(ws.table("mau_summary")).count() == 2
+
+
+def test_published_table_survives_a_failed_recreation(spark, views):
+    from sessionmart.plans.summary import _recreate
+
+    ws = new_workspace(spark, "recreate")
+    spark.range(3).write.parquet(ws.table_root("t"))
+    spark.sql(f"CREATE TABLE {ws.table('t')} (id BIGINT) USING parquet LOCATION '{ws.table_root('t')}'")
+    with pytest.raises(Exception):
+        _recreate(spark, ws.table("t"), "(id NO_SUCH_TYPE) USING parquet")
+    assert spark.table(ws.table("t")).count() == 3
+
+
+def test_a_broken_query_does_not_hide_other_summaries(spark, views):
+    ws = new_workspace(spark, "broken")
+    specs = [SummarySpec("broken", "SELECT no_such_column"), SummarySpec("fine", "SELECT 1 AS one")]
+    with pytest.raises(SummariesFailed) as failed:
+        build_summaries(spark, specs, ws)
+    assert [(r.table_name, r.published, r.error is not None) for r in failed.value.runs] == [
+        ("broken", False, True), ("fine", True, False)]
+    assert spark.table(ws.table("fine")).count() == 1
