@@ -15,7 +15,6 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionmart.llm.batches import map_texts

@@ -102,7 +102,8 @@ class _Examples:
     """Distinct words of the training texts as bags of n-gram buckets, and which text has which words."""
 
     def __init__(self, texts: list[str], chunk: int = 200):
-        keys, bags, sizes, pairs = np.zeros(0, np.uint64), [], [], []
+        keys, order = np.zeros(0, np.uint64), np.zeros(0, np.uint64)  # of the words found: sorted, and as stored
+        bags, sizes, pairs = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros((2, 0), np.uint64)]
         for at in range(0, len(texts), chunk):
             ids, first, text_of = word_ngrams(texts[at:at + chunk])
             if not len(first):
@@ -118,17 +119,16 @@ class _Examples:
             taken[ends[where[new]]] -= 1
             own = np.cumsum(taken[:-1]).astype(bool)
             columns = ids[:, own].T
-            order = np.argsort(where[new])  # words as they stand in the text
             counts = np.add.reduceat((columns >= 0).sum(axis=1), np.flatnonzero(np.isin(np.flatnonzero(own), first))) \
                 if new.any() else np.zeros(0, np.int64)
             bags.append(columns[columns >= 0])
             sizes.append(counts)
             pairs.append(np.unique(np.stack([text_of.astype(np.uint64) + np.uint64(at), word]), axis=1))
-            self._order = np.append(getattr(self, "_order", np.zeros(0, np.uint64)), found[new][order])
+            order = np.append(order, found[new][np.argsort(where[new])])  # the bags follow the text
             keys = np.union1d(keys, found[new])
         pairs = np.concatenate(pairs, axis=1)
-        rank = np.argsort(self._order)
-        self.word = rank[np.searchsorted(self._order[rank], pairs[1])]
+        rank = np.argsort(order)
+        self.word = rank[np.searchsorted(order[rank], pairs[1])]
         self.text = pairs[0].astype(np.int64)
         self.bag, self.size = np.concatenate(bags), np.concatenate(sizes)
         self.start = np.cumsum(self.size) - self.size
@@ -141,10 +141,11 @@ def train(texts: list[str], toxic: np.ndarray, dimensions: int = 8, steps: int =
     ``damping`` shortens the steps of n-grams seen in few texts, which would otherwise be learned by heart.
     """
     toxic = np.asarray(toxic, float)
-    if not len(texts) or toxic.min() == toxic.max():  # nothing to tell apart: every text gets the share of toxic ones
+    data = _Examples(texts)
+    known = toxic[np.unique(data.text)]  # of texts that have words
+    if not len(known) or known.min() == known.max():  # nothing to tell apart: every text gets the share of toxic ones
         share = (toxic.sum() + 1) / (len(toxic) + 2)
         return ToxicityModel(np.zeros((1 << BUCKET_BITS) + 1, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
-    data = _Examples(texts)
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.1, ((1 << BUCKET_BITS) + 1, dimensions)).astype(np.float32)
     embeddings[-1] = 0

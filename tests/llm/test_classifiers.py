@@ -43,6 +43,7 @@ def test_one_insult_counts_in_a_long_text():
 
 def test_models_without_both_labels_or_any_rows():
     assert toxicity.train([], np.array([])).scores(["", "a b"]).tolist() == [0.5, 0.5]
+    assert toxicity.train(["", "?!"], np.array([0, 1])).scores(["", "a"]).tolist() == [0.5, 0.5]
     assert (toxicity.train(["a", "b"], np.array([1, 1])).scores(["", "a"]) > 0.5).all()
     none = quality.grow_trees(np.zeros((0, len(quality.STATISTICS))), np.array([]))
     assert none.scores(quality.text_statistics(["", "a"])).tolist() == [0.5, 0.5]
