@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from sessionmart.jobs.sessions import FIRST_LAST_CHANNEL_SQL, MONTHLY_ACTIVE_USERS_SQL
 from sessionmart.plans.checks import CountCheck, count_report
 from sessionmart.plans.summary import (SummarySpec, build_summaries as build_all, build_summary,
-                                       channel_summary_spec, mau_summary_spec, output_checks, stage)
+                                       channel_summary_spec, mau_summary_spec, nps_summary_spec, output_checks, stage)
 from sessionmart.sinks.workspace import fresh_name, new_workspace
 from sessionmart.sources.tables import read_table
 
@@ -37,6 +37,14 @@ SELECT 'channel_summary', true, true, true, {_USER_ROWS}"""
 MAU_SUMMARY_SQL = MONTHLY_ACTIVE_USERS_SQL
 CHANNEL_SUMMARY_SQL = FIRST_LAST_CHANNEL_SQL
 
+NPS_SUMMARY_SQL = """
+SELECT strftime(created_at, '%Y-%m') AS month, count(*) AS responses, count(*) FILTER (score >= 9) AS promoters,
+       count(*) FILTER (score <= 6) AS detractors,
+       100.0::DOUBLE * (count(*) FILTER (score >= 9) - count(*) FILTER (score <= 6)) / count(*) AS nps
+FROM (SELECT created_at, score FROM nps WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC NULLS LAST, score DESC NULLS LAST) = 1)
+WHERE score BETWEEN 0 AND 10 GROUP BY 1"""
+
 RUN_REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("input_passed", T.BooleanType()),
@@ -103,3 +111,11 @@ def mau_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published ``channel_summary`` table after a checked build."""
     return _published(spark, data_dir, 1)
+
+
+def nps_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published ``nps_summary`` table, the survey's net promoter score per month, after a checked build."""
+    ws, view = new_workspace(spark, "summary"), fresh_name("nps")
+    read_table(spark, data_dir, "nps").createOrReplaceTempView(view)
+    build_summary(spark, nps_summary_spec(view), ws)
+    return spark.table(ws.table("nps_summary"))

@@ -24,7 +24,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sessionmart.functions.dates import month_label
 from sessionmart.plans.checks import CountCheck, SqlCheck, run_checks
 from sessionmart.schemas import ddl
 from sessionmart.sinks.tables import drop_table, new_version_path, table_exists
@@ -225,3 +227,23 @@ def channel_summary_spec(channels: str = "user_session_channel",
         input_checks=(CountCheck("user_session_channel", channels, 1),
                       CountCheck("session_timestamp", timestamps, 1)),
     )
+
+
+def monthly_promoter_score(surveys: DataFrame) -> DataFrame:
+    """Responses, promoters, detractors and net promoter score per month.
+
+    Each id counts once, with its latest row, then its highest score; rows
+    without an id and scores outside 0 to 10 are no responses.
+    """
+    latest = (surveys.where(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.max(F.struct("created_at", "score")).alias("last")).select("last.*").where("score BETWEEN 0 AND 10"))
+    counts = latest.groupBy(month_label("created_at").alias("month")).agg(
+        F.count("*").alias("responses"), F.count_if(F.col("score") >= 9).alias("promoters"),
+        F.count_if(F.col("score") <= 6).alias("detractors"))
+    return counts.withColumn("nps", 100.0 * (F.col("promoters") - F.col("detractors")) / F.col("responses"))
+
+
+def nps_summary_spec(surveys: str = "nps") -> SummarySpec:
+    """Monthly net promoter score, published as ``nps_summary``."""
+    return SummarySpec(table="nps_summary", query=lambda spark: monthly_promoter_score(spark.table(surveys)),
+                       input_checks=(CountCheck("nps", surveys, 1),))

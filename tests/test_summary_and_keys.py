@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
+from sessionmart.jobs import summaries, surveys
 from sessionmart.operators.keys import key_violations
 from sessionmart.plans.checks import CountCheck
 from sessionmart.plans.summary import (SummariesFailed, SummaryCheckFailed, SummarySpec, build_summaries, build_summary,
                                        mau_summary_spec)
 from sessionmart.schemas import NPS, SESSION_TIMESTAMP, USER_SESSION_CHANNEL
 from sessionmart.sinks.workspace import fresh_name, new_workspace
+from tests.support import assert_same_rows
 
 
 def test_key_violations(spark):
@@ -124,3 +127,11 @@ def test_a_broken_query_does_not_hide_other_summaries(spark, views):
     assert [(r.table_name, r.published, r.error is not None) for r in failed.value.runs] == [
         ("broken", False, True), ("fine", True, False)]
     assert spark.table(ws.table("fine")).count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [(summaries.nps_summary, summaries.NPS_SUMMARY_SQL),
+                                     (surveys.survey_table, surveys.SURVEY_TABLE_SQL)])
+def test_survey_tables_match_sql(spark, folder, job, sql):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
