@@ -60,31 +60,34 @@ def without_repeated_passages(documents: DataFrame, key: str = "doc_id", text: s
     A passage is a run of ``length`` sentences that has at least ``least``
     characters, so that a few one-word sentences in a row do not count.
     A text that consists of repeats only becomes empty; a null text stays
-    null.  Rows with equal keys count as one document, and rows with a null
-    key stay as they are.
+    null.  Rows with equal keys and texts count as one document, those with
+    equal keys only as several, and rows with a null key stay as they are.
     """
     kind = documents.schema[key].dataType
-    schema = T.StructType([T.StructField("key", kind), T.StructField("place", T.IntegerType()),
-                           T.StructField("run", T.LongType())])
+    schema = T.StructType([T.StructField("key", kind), T.StructField("body", T.LongType()),
+                           T.StructField("place", T.IntegerType()), T.StructField("run", T.LongType())])
+    body = F.xxhash64(documents[text])
 
     def hashed(batches):
         arrow = to_arrow_schema(schema)
         for batch in batches:
-            for start, stop in slices(batch.column(1)):
-                texts = batch.column(1).slice(start, stop - start).to_pylist()
+            for start, stop in slices(batch.column(2)):
+                texts = batch.column(2).slice(start, stop - start).to_pylist()
                 places, runs = zip(*(run_hashes(t, length, least) for t in texts))
                 rows = np.repeat(np.arange(start, stop), [len(p) for p in places])
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(np.concatenate(places)),
-                                                  pa.array(np.concatenate(runs))], schema=arrow)
+                yield pa.RecordBatch.from_arrays([*[batch.column(i).take(pa.array(rows)) for i in (0, 1)],
+                                                  pa.array(np.concatenate(places)), pa.array(np.concatenate(runs))],
+                                                 schema=arrow)
 
-    runs = stored(documents.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(key, text)
+    runs = stored(documents.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(key, body, text)
                   .mapInArrow(hashed, schema), "sentence_runs")
-    spot = F.struct("key", "place")
+    spot = F.struct("key", "body", "place")
     repeated = stored(runs.groupBy("run").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
                       .where("first != last").select(F.col("run").alias("r"), "first"), "repeated_runs")
     later = runs.join(repeated, F.col("run") == F.col("r")).where(spot != F.col("first"))
-    cuts = later.groupBy(F.col("key").alias("__key")).agg(F.collect_set("place").alias("__places"))
-    rows = documents.join(cuts, documents[key] == cuts["__key"], "left").drop("__key")
+    cuts = (later.groupBy(F.col("key").alias("__key"), F.col("body").alias("__body"))
+            .agg(F.collect_set("place").alias("__places")))
+    rows = documents.join(cuts, (documents[key] == cuts["__key"]) & (body == cuts["__body"]), "left")
     columns = [c for c in documents.columns if c != "removed_sentences"]
     out = T.StructType([*[documents.schema[c] for c in columns], T.StructField("removed_sentences", T.IntegerType())])
 
