@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmart.llm.storage import stored
+from sessionmart.operators.groups import join_group_values
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -39,7 +40,8 @@ def connected_components(links: DataFrame, source: str = "a", target: str = "b")
     neighbours, first for its larger neighbours and then for its smaller
     ones, until each component is a star around its smallest node.  Links
     with a null end are ignored.  A node's neighbours are reduced to a
-    minimum before they are shuffled and are never gathered in one place.
+    minimum before they are shuffled and are never gathered in one place: the
+    minimum is joined back in a way that lets Spark split a node with very many.
     """
     edges = links.select(F.greatest(source, target).alias("u"), F.least(source, target).alias("v")) \
         .where(F.col(source).isNotNull() & F.col(target).isNotNull() & (F.col("u") != F.col("v"))).distinct()
@@ -49,12 +51,12 @@ def connected_components(links: DataFrame, source: str = "a", target: str = "b")
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         # larger neighbours go to the smallest one
-        edges = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = (join_group_values(both.where("v > u"), least, ["u"]).select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .where("u != v").distinct())
         edges = stored(edges, "links")
         # smaller neighbours and the node itself go to the smallest one
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        edges = (edges.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        edges = (join_group_values(edges, least, ["u"]).select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
                  .where("u != v").distinct())
         edges = stored(edges, "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

@@ -7,8 +7,8 @@ in few bits are linked.
 Fingerprints are compared exactly, tile by tile, with exclusive-or and bit
 counts.  Comparing every tile with every other would grow with the square of
 the corpus, so a tile holds only fingerprints that agree in one of
-``distance + 1`` blocks of bits: two fingerprints within the distance must
-agree in at least one, so no link is lost.  A block value shared by very many
+``distance + 1`` blocks of bits (three at least): two fingerprints within the
+distance must agree in at least one, so no link is lost.  A block value shared by very many
 fingerprints is spread over several tiles, each pair of which is one unit of
 work.  Within a tile, rows are ordered by their number of set bits, and parts
 whose numbers differ by more than the distance are skipped.
@@ -91,7 +91,7 @@ def similar_fingerprints(prints: DataFrame, name: str = "fingerprint", distance:
     ``prints`` should hold each fingerprint once.  A tile pair holds about
     twice ``tile_rows`` rows at most.
     """
-    edges = np.linspace(0, 64, distance + 2).astype(int)
+    edges = np.linspace(0, 64, max(distance + 1, 3) + 1).astype(int)
     blocks = F.array(*[F.shiftrightunsigned(F.col("p"), int(a)).bitwiseAND((1 << int(b - a)) - 1)
                        for a, b in zip(edges, edges[1:])])
     rows = prints.select(F.col(name).alias("p")).where("p IS NOT NULL").select("p", F.posexplode(blocks).alias("block", "value"))
@@ -113,6 +113,20 @@ def similar_fingerprints(prints: DataFrame, name: str = "fingerprint", distance:
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def _grouped(documents: DataFrame, key: str, text: str, shingle: int, distance: int) -> DataFrame:
+    """One row per document: ``key``, ``body`` (a hash of its text), ``fingerprint``, ``group`` and ``component``."""
+    rows = documents.select(key, text, F.xxhash64(text).alias("__body"))
+    prints = stored(with_fingerprints(rows, text, "__print", shingle, [key, "__body"]), "fingerprints")
+    prints = prints.select(F.col(key).alias("key"), F.col("__body").alias("body"), F.col("__print").alias("fingerprint"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("first"))
+    components = connected_components(similar_fingerprints(distinct, distance=distance))
+    owner = (distinct.join(components, distinct["fingerprint"] == components["node"], "left")
+             .select(F.col("fingerprint").alias("p"), "first", F.coalesce("component", "fingerprint").alias("group")))
+    smallest = owner.groupBy("group").agg(F.min("first").alias("component"))
+    named = owner.join(smallest, "group").select("p", "group", "component")
+    return prints.join(named, prints["fingerprint"] == named["p"]).drop("p")
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
                     distance: int = 4) -> DataFrame:
     """One row per document: ``key``, its ``fingerprint`` (long) and ``component``, the smallest key reachable by links.
@@ -121,23 +135,18 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     others.  A repeated row stays repeated; a null key never names a
     component that has another key.
     """
-    prints = stored(with_fingerprints(documents.select(key, text), text, "fingerprint", shingle, [key]), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
-    components = connected_components(similar_fingerprints(distinct, distance=distance))
-    owner = (distinct.join(components, distinct["fingerprint"] == components["node"], "left")
-             .select(F.col("fingerprint").alias("p"), "first", F.coalesce("component", "fingerprint").alias("group")))
-    smallest = owner.groupBy("group").agg(F.min("first").alias("component"))
-    named = owner.join(smallest, "group").select("p", "component")
-    return prints.join(named, prints["fingerprint"] == named["p"]).select(key, "fingerprint", "component")
+    return _grouped(documents, key, text, shingle, distance).select(F.col("key").alias(key), "fingerprint", "component")
 
 
 def one_of_each_group(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
                       distance: int = 4) -> DataFrame:
-    """``documents`` with one row, that of the smallest key, for each group of near-duplicates.
+    """``documents`` with exactly one row for each group of near-duplicates: that of the smallest key.
 
-    Rows with a null key cannot be told apart by it and stay.
+    A row with a null key stays only if its group has no other.  Rows that
+    share a key but not their text are separate documents.
     """
-    found = near_duplicates(documents, key, text, shingle, distance)
-    stay = found.where(F.col(key) == F.col("component")).select(F.col(key).alias("__stay")).distinct()
-    rows = documents.join(stay, documents[key] == F.col("__stay")).drop("__stay").dropDuplicates([key])
-    return rows.unionByName(documents.where(F.col(key).isNull()))
+    order = F.struct(F.col("key").isNull().alias("unnamed"), "key", "body")
+    stay = (_grouped(documents, key, text, shingle, distance).groupBy("group").agg(F.min(order).alias("best"))
+            .select(F.col("best.key").alias("__key"), F.col("best.body").alias("__body")))
+    same = documents[key].eqNullSafe(F.col("__key")) & (F.xxhash64(documents[text]) == F.col("__body"))
+    return documents.join(stay, same).dropDuplicates(["__key", "__body"]).drop("__key", "__body")

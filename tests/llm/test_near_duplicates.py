@@ -7,8 +7,10 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from sessionmart.llm import embeddings, passages, simhash
+from sessionmart.llm.graph import connected_components
 
 
 def groups(n, linked):
@@ -57,10 +59,34 @@ def test_documents_with_odd_rows(spark):
     got = sorted((str(r.doc_id), r.component) for r in simhash.near_duplicates(df).collect())
     assert got == [("3", 3), ("5", 3), ("7", 7), ("8", 8), ("8", 8), ("9", 7), ("None", 3)]
     kept = simhash.one_of_each_group(df)
-    assert kept.columns == df.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["3", "7", "8", "None"]
+    assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [3, 7, 8]
     assert simhash.one_of_each_group(df.limit(0)).collect() == []
 
 
+def test_one_document_of_each_group_stays_whatever_the_keys(spark):
+    other = "one two three four five six seven"
+    rows = [(1, "a b c d e"), (1, other), (1, "A b c d e"), (None, other), (None, "nothing else is like this one"), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((str(r.doc_id), str(r.text)) for r in simhash.one_of_each_group(df).collect())
+    assert [k for k, _ in kept] == ["1", "1", "None", "None"]
+    assert {t.lower() for _, t in kept} == {"a b c d e", other, "nothing else is like this one", "none"}
+
+
+def test_small_distances(spark):
+    prints = [0, 1, 3, 1 << 40, (1 << 40) | 7]
+    df = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    for distance, want in ((0, [0, 1, 2, 3, 4]), (1, [0, 0, 0, 0, 4]), (2, [0, 0, 0, 0, 0])):
+        links = simhash.similar_fingerprints(df, distance=distance).collect()
+        assert groups(5, [(prints.index(r.a), prints.index(r.b)) for r in links]) == want
+
+
+def test_component_around_a_hub(spark):
+    links = spark.range(1, 5000).select(F.lit(0).alias("a"), F.col("id").alias("b")).union(
+        spark.range(6000, 6050).select("id", F.col("id") + 1)).union(spark.createDataFrame([(9, None), (8, 8)], "a long, b long"))
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert got == {i: 0 for i in range(1, 5000)} | {i: 6000 for i in range(6001, 6051)}
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(4)
     rows = []
@@ -102,3 +128,13 @@ def test_repeated_passages_stay_once(spark):
     # In text 2 the first sentence begins differently, so text 3 is the first to have it as it stands.
     assert got[3] == (shared[:44], 2) and got[4] == ("Own words first. Own words last.", 3)
     assert passages.without_repeated_passages(df.limit(0)).collect() == []
+
+
+def test_passages_of_different_texts_with_one_key(spark):
+    shared = "This made up sentence stands in several texts. So does the one that follows it. "
+    own = "Nobody else has written this sentence. Nor has anybody written that one."
+    rows = [(1, shared), (2, shared + own), (2, own + " " + own.upper()), (2, own.lower())]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(r.text for r in passages.without_repeated_passages(df).collect())
+    assert sum(t.count("Nobody") for t in got) == 1 and own.lower() in got and shared in got
+    assert sum(own.upper() in t for t in got) == 1
