@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sessionmart.functions.dates import load_timestamp, text_to_date
 from sessionmart.operators.groups import asc_nulls_last, order_key
-from sessionmart.operators.latest import latest_per_key
+from sessionmart.operators.latest import latest_per_key, revisions
 from sessionmart.plans import loads
 from sessionmart.schemas import PRICE_KEYS, PRICE_TIES, PRICE_VERSION, STOCK_INFO
 from sessionmart.sinks import tables
@@ -91,6 +91,22 @@ SELECT symbol, date, fetch_id, close,
          AS last_close
 FROM typed"""
 
+PRICE_REVISIONS_SQL = f"""
+WITH {_STAMPED},
+merged AS (SELECT symbol, date, open, high, low, close, volume, created_date FROM stock_info
+           UNION ALL SELECT * FROM stamped),
+versions AS (
+  SELECT * FROM merged
+  QUALIFY row_number() OVER (PARTITION BY symbol, date, created_date ORDER BY close DESC NULLS LAST,
+          open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST) = 1),
+compared AS (
+  SELECT *, row(open, high, low, close, volume) AS bar,
+         lag(row(open, high, low, close, volume)) OVER w AS before, row_number() OVER w AS place
+  FROM versions WINDOW w AS (PARTITION BY symbol, date ORDER BY created_date NULLS FIRST))
+SELECT symbol, date, open, high, low, close, volume, created_date AS valid_from,
+       lead(created_date) OVER (PARTITION BY symbol, date ORDER BY created_date NULLS FIRST) AS valid_to
+FROM compared WHERE place = 1 OR bar IS DISTINCT FROM before"""
+
 STAMPED_PRICE_RECORDS_SQL = f"""
 WITH {_TYPED}
 SELECT symbol, date, open, high, low, close, volume, TIMESTAMP '2023-07-07 00:00:00' AS created_date
@@ -180,6 +196,11 @@ def last_reported_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("symbol", "date", "fetch_id", "close", "last_close")
 
 
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of each stored or fetched daily bar, with the time span in which it was current."""
+    return revisions(stored_plus_fetched(spark, data_dir), PRICE_KEYS, PRICE_VERSION, PRICE_TIES)
+
+
 def batch_load_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched batch stamped with the current local time, read once for the run."""
     return _fetches(spark, data_dir).select("fetch_id").distinct() \

@@ -11,18 +11,19 @@ import os
 
 import pytest
 
-from sessionmart.jobs import prices, sessions, streams, summaries, surveys
+from sessionmart.jobs import journeys, prices, sessions, streams, summaries, surveys
 from tests.support import assert_same_rows
 
+APPROXIMATE = {"channel_attribution"}  # sums of fractions, compared in test_journeys
 ORDERED = {"revenue_ranking", "monthly_channels_in_order", "gross_revenue_by_user"}
 
 
 def _cases():
-    for module in (sessions, prices, surveys, summaries, streams):
+    for module in (sessions, journeys, prices, surveys, summaries, streams):
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()
-                if hasattr(module, name):
+                if hasattr(module, name) and name not in APPROXIMATE:
                     yield pytest.param(module, name, id=f"{module.__name__.split('.')[-1]}.{name}")
 
 
