@@ -6,6 +6,9 @@ Jensen-Shannon distance.  Shouting, symbol soup, tables and lists of names
 all move far from it, whatever the language.  Short texts vary by chance, so
 each comparison has a minimum length.
 
+A document of unknown language is compared with every language found in the
+corpus and judged by the one that suits it best.
+
 All of it is DataFrame operations.  A text is scanned once, for its counts;
 the references are sums of those counts per language.
 """
@@ -21,8 +24,9 @@ from sessionmart.llm.storage import stored
 # Character classes that are counted by removal; "other" is what remains.
 CLASSES = {"upper": "[A-Z]++", "lower": "[a-z]++", "digit": "[0-9]++", "stop": "[.,;:!?'\"()-]++"}
 # The commonest words of English, German, French and Spanish text.
-COMMON_WORDS = ("the", "of", "and", "to", "in", "is", "der", "die", "und", "das", "ein", "le", "la", "les", "des", "et",
-                "el", "los", "que", "y", "de", "en")
+COMMON_BY_LANGUAGE = (("the", "of", "and", "to", "in", "is"), ("der", "die", "und", "das", "ein"),
+                      ("le", "la", "les", "des", "et"), ("el", "los", "que", "y", "de", "en"))
+COMMON_WORDS = tuple(word for words in COMMON_BY_LANGUAGE for word in words)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -83,6 +87,15 @@ def divergence(p: Column, q: Column) -> Column:
         F.zip_with(p, q, lambda a, b: (part(a, b) + part(b, a)) / 2), F.lit(0.0), lambda s, x: s + x)))
 
 
+def _guess() -> Column:
+    """The number of the language whose commonest words a text has most of; null without any."""
+    hits, at = [], 0
+    for number, words in enumerate(COMMON_BY_LANGUAGE):
+        hits.append(F.struct(sum(F.col("common")[at + i] for i in range(len(words))).alias("n"), F.lit(number).alias("of")))
+        at += len(words)
+    return bind(F.array_max(F.array(*hits)), lambda most: F.when(most["n"] > 0, most["of"]))
+
+
 def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                     most_characters: float = 0.2, most_words: float = 0.2, least_chars: int = 200,
                     least_words: int = 100) -> DataFrame:
@@ -91,24 +104,44 @@ def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     A text is typical unless it has ``least_chars`` characters in words and
     its character classes are further than ``most_characters`` from its
     language, or ``least_words`` words and its common words further than
-    ``most_words``.  Null texts count as empty, which is typical; documents
-    of unknown (null) language are compared with each other.
+    ``most_words``.  Null texts count as empty, which is typical.
+
+    A document of unknown (null) language gets the distances from the
+    language that suits it best: one named in the corpus, or one told by its
+    commonest words, so that languages no document names are there as well.
     """
     counts = stored(text_counts(documents, key, text, lang), "text_counts")
 
     def sums(name: str, size: int) -> Column:
         return F.array(*[F.sum(F.col(name)[i]) for i in range(size)])
 
-    languages = counts.groupBy("lang").agg(
-        _shares(sums("classes", len(CLASSES)), F.greatest(F.sum("word_chars"), F.lit(1))).alias("usual_classes"),
-        _shares(sums("common", len(COMMON_WORDS)), F.greatest(F.sum("n_words"), F.lit(1))).alias("usual_words")
-    ).withColumnRenamed("lang", "of")
-    rows = counts.join(languages, F.col("lang").eqNullSafe(F.col("of")))
+    def usual(of: Column) -> DataFrame:
+        return counts.groupBy(of.alias("of")).agg(F.struct(
+            _shares(sums("classes", len(CLASSES)), F.greatest(F.sum("word_chars"), F.lit(1))).alias("classes"),
+            _shares(sums("common", len(COMMON_WORDS)), F.greatest(F.sum("n_words"), F.lit(1))).alias("words")).alias("usual"))
+
+    languages = usual(F.col("lang"))
+    # One row, with an entry per language.
+    every = languages.union(usual(_guess().cast("string"))).where("of IS NOT NULL").agg(F.collect_list("usual").alias("every"))
+    rows = counts.join(languages, F.col("lang").eqNullSafe(F.col("of"))).crossJoin(F.broadcast(every))
     long = lambda c: F.col(c).cast("array<bigint>")
-    rows = (rows.withColumn("characters", F.when(F.col("word_chars") >= least_chars, divergence(
-                _shares(long("classes"), F.col("word_chars")), F.col("usual_classes"))))
-            .withColumn("words", F.when(F.col("n_words") >= least_words, divergence(
-                _shares(long("common"), F.col("n_words")), F.col("usual_words")))))
+
+    def distances(own: Column) -> Column:
+        def from_language(language: Column) -> Column:
+            both = F.struct(
+                F.when(F.col("word_chars") >= least_chars, divergence(own["classes"], language["classes"])).alias("characters"),
+                F.when(F.col("n_words") >= least_words, divergence(own["words"], language["words"])).alias("words"))
+            return bind(both, lambda d: F.struct(F.greatest(
+                F.coalesce(d["characters"], F.lit(0.0)) / most_characters,
+                F.coalesce(d["words"], F.lit(0.0)) / most_words).alias("furthest"), d["characters"].alias("characters"),
+                d["words"].alias("words")))
+        compared = F.when(F.col("lang").isNull() & (F.size("every") > 0), F.col("every")).otherwise(F.array("usual"))
+        return F.array_min(F.transform(compared, from_language))
+
+    own = F.struct(_shares(long("classes"), F.greatest("word_chars", F.lit(1))).alias("classes"),
+                   _shares(long("common"), F.greatest("n_words", F.lit(1))).alias("words"))
+    rows = rows.withColumn("nearest", bind(own, distances)).withColumns(
+        {"characters": F.col("nearest.characters"), "words": F.col("nearest.words")})
     typical = ~((F.coalesce("characters", F.lit(0.0)) > most_characters) | (F.coalesce("words", F.lit(0.0)) > most_words))
     return rows.select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        F.col("characters").alias("character_distance"), F.col("words").alias("word_distance"),
