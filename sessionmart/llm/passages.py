@@ -1,7 +1,8 @@
 """Removing passages that repeat across a corpus.
 
-Every run of several consecutive sentences is hashed, in all documents.  Of
-equal runs the first stays, by document key and place, and each sentence that
+Every run of several consecutive sentences is hashed, in all documents, and so
+is each long sentence alone and each text that is shorter than a run.  Of
+equal ones the first stays, by document key and place, and each sentence that
 a later one covers is removed.  A passage that stands in many documents, in
 whatever surroundings, thus survives once.
 
@@ -44,28 +45,40 @@ def sentences(text: str) -> list[str]:
     return [*out, held] if held else out
 
 
-def run_hashes(text: str, length: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The place and hash of each run of ``length`` sentences with at least ``least`` characters."""
+def run_hashes(text: str, length: int, least: int, long: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place, number of sentences and hash of each passage of a text.
+
+    Passages are the runs of ``length`` sentences, or the whole text if it has
+    fewer, with at least ``least`` characters, and the sentences of at least
+    ``long`` words.
+    """
     found = [s.strip() for s in sentences(text)]
-    runs = list(map("\n".join, zip(*(found[i:] for i in range(length)))))
-    kept = [i for i, run in enumerate(runs) if len(run) >= least]
-    return (np.array(kept, np.int32),
-            np.array([xxhash.xxh3_64_intdigest(runs[i]) for i in kept], np.uint64).view(np.int64))
+    size = min(length, len(found))
+    runs = map("\n".join, zip(*(found[i:] for i in range(size))))
+    kept = [(i, size, run) for i, run in enumerate(runs) if len(run) >= least]
+    # ``long`` words have a space between each two; where a run is one sentence, it is there already
+    kept += [(i, 1, s) for i, s in enumerate(found)
+             if len(s) >= 2 * long - 1 and (size > 1 or len(s) < least) and len(s.split()) >= long]
+    return (np.array([i for i, _, _ in kept], np.int32), np.array([n for _, n, _ in kept], np.int32),
+            np.array([xxhash.xxh3_64_intdigest(run) for _, _, run in kept], np.uint64).view(np.int64))
 
 
 def without_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 2,
-                              least: int = 40) -> DataFrame:
+                              least: int = 40, long: int = 50) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``, and the number of ``removed_sentences``.
 
     A passage is a run of ``length`` sentences that has at least ``least``
-    characters, so that a few one-word sentences in a row do not count.
+    characters, so that a few one-word sentences in a row do not count, a
+    whole text of fewer sentences and as many characters, or a single sentence
+    of at least ``long`` words.
     A text that consists of repeats only becomes empty; a null text stays
     null.  Rows with equal keys and texts count as one document, those with
     equal keys only as several, and rows with a null key stay as they are.
     """
     kind = documents.schema[key].dataType
     schema = T.StructType([T.StructField("key", kind), T.StructField("body", T.LongType()),
-                           T.StructField("place", T.IntegerType()), T.StructField("run", T.LongType())])
+                           T.StructField("place", T.IntegerType()), T.StructField("size", T.IntegerType()),
+                           T.StructField("run", T.LongType())])
     body = F.xxhash64(documents[text])
 
     def hashed(batches):
@@ -73,11 +86,10 @@ def without_repeated_passages(documents: DataFrame, key: str = "doc_id", text: s
         for batch in batches:
             for start, stop in slices(batch.column(2)):
                 texts = batch.column(2).slice(start, stop - start).to_pylist()
-                places, runs = zip(*(run_hashes(t, length, least) for t in texts))
+                places, sizes, runs = zip(*(run_hashes(t, length, least, long) for t in texts))
                 rows = np.repeat(np.arange(start, stop), [len(p) for p in places])
                 yield pa.RecordBatch.from_arrays([*[batch.column(i).take(pa.array(rows)) for i in (0, 1)],
-                                                  pa.array(np.concatenate(places)), pa.array(np.concatenate(runs))],
-                                                 schema=arrow)
+                                                  *[pa.array(np.concatenate(x)) for x in (places, sizes, runs)]], schema=arrow)
 
     runs = stored(documents.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(key, body, text)
                   .mapInArrow(hashed, schema), "sentence_runs")
@@ -86,7 +98,7 @@ def without_repeated_passages(documents: DataFrame, key: str = "doc_id", text: s
                       .where("first != last").select(F.col("run").alias("r"), "first"), "repeated_runs")
     later = runs.join(repeated, F.col("run") == F.col("r")).where(spot != F.col("first"))
     cuts = (later.groupBy(F.col("key").alias("__key"), F.col("body").alias("__body"))
-            .agg(F.collect_set("place").alias("__places")))
+            .agg(F.collect_set(F.struct("place", "size")).alias("__places")))
     rows = documents.join(cuts, (documents[key] == cuts["__key"]) & (body == cuts["__body"]), "left")
     columns = [c for c in documents.columns if c != "removed_sentences"]
     out = T.StructType([*[documents.schema[c] for c in columns], T.StructField("removed_sentences", T.IntegerType())])
@@ -101,7 +113,7 @@ def without_repeated_passages(documents: DataFrame, key: str = "doc_id", text: s
                 for value, places in zip(part.column(at).to_pylist(), part.column(len(columns)).to_pylist()):
                     if places:
                         found = sentences(value)
-                        gone = {p + i for p in places for i in range(length)}
+                        gone = {p["place"] + i for p in places for i in range(p["size"])}
                         value = "".join(s for i, s in enumerate(found) if i not in gone)
                         removed.append(len(gone))
                     else:
