@@ -9,13 +9,17 @@ letters by their class, bytes of network addresses, a date as the two digits
 of its day number.  A Feistel network then adds, in turns, to the digits in
 even and in odd places an amount derived from the key and the others.  What
 a valid value promises still holds: card numbers keep a valid check digit,
-addresses stay in range, and dates are real days in the same notation.
+addresses stay in range, and dates are real days in the same notation.  Long
+numbers without a valid check digit are no card numbers and stay; cards,
+phone numbers, dates and id numbers are looked for within them.
 
 All of it is column expressions: no text moves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +28,17 @@ from sessionmart.llm.expressions import between, bind, matches
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
-CARD = r"(?<![A-Za-z0-9])[0-9](?:[ -]?[0-9]){12,18}(?![A-Za-z0-9])"
+# Groups of 13 digits or more, up to an address, a date or a phone number with dots or slashes
+NUMBERS = (r"(?<![A-Za-z0-9])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?![A-Za-z])"
+           r"(?:[ -](?![0-9]{1,3}[./][0-9]{1,3}[./][0-9])[0-9]++(?![A-Za-z]))*+")
+# The usual groups of card numbers, by their count
+CARD_GROUPS = {5: "[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}", 4: "[0-9]{4}(?:[ -][0-9]{4}){3}",
+               3: "[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", 1: "[0-9]{13,19}"}
 PHONE = (r"(?<![A-Za-z0-9])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
          r"|\+[0-9]{1,3}(?:[ .-]?[0-9]){7,12})(?![A-Za-z0-9])")
 ID_NUMBER = r"(?<![A-Za-z0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![A-Za-z0-9-])"
-PATTERN = "|".join((EMAIL, ADDRESS, DATE, ID_NUMBER, CARD, PHONE))
+PATTERN = "|".join((EMAIL, ADDRESS, DATE, ID_NUMBER, NUMBERS, PHONE))
+WITHIN_NUMBERS = "|".join(("<[^>]*>", DATE, ID_NUMBER, PHONE))  # cards are put in brackets first
 
 ROUNDS = 8
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 200, 365  # dates are permuted within 200 * 365 days
@@ -63,11 +73,43 @@ def check_digit(number: Column) -> Column:
     return F.pmod(-F.aggregate(doubled, F.lit(0), lambda s, d: s + d), F.lit(10))
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def is_card(value: Column) -> Column:
+    """Whether ``value``, digits with any separators, has the length and the check digit of a card number."""
+    return bind(_digits(value), lambda d: F.length(d).between(13, 19) & (
+        check_digit(F.substring(d, F.lit(1), F.length(d) - 1)) == F.substring(d, -1, 1).cast("int")))
+
+
 def _card(value: Column, key: str) -> Column:
-    front, last = F.regexp_extract(value, "^(.*)[0-9]$", 1), F.substring(value, -1, 1).cast("int")
-    # The distance from the right check digit stays, so valid numbers stay valid and others do not become so.
-    return bind(permute_text(front, key, "card"), lambda new: F.concat(
-        new, F.pmod(check_digit(new) + last - check_digit(front), F.lit(10)).cast("string")))
+    return bind(permute_text(F.regexp_extract(value, "^(.*)[0-9]$", 1), key, "card"), lambda new: F.concat(
+        new, check_digit(new).cast("string")))
+
+
+def _cards_in_brackets(numbers: Column) -> Column:
+    """Groups of digits with each card number among them in angle brackets."""
+    def card_at(groups: Column, i: Column) -> Column:
+        def of(n: int) -> Column:
+            joined = F.regexp_replace(F.array_join(F.slice(groups, i + 1, F.lit(n)), ""), "[ -]$", "")
+            return bind(joined, lambda c: F.when(c.rlike(f"^{CARD_GROUPS[n]}$") & is_card(c), c))
+        return F.coalesce(*map(of, CARD_GROUPS))
+
+    def bracketed(groups: Column) -> Column:
+        starts = F.transform(groups, lambda g, i: F.struct(g.alias("group"), card_at(groups, i).alias("card")))
+        state = lambda text, skip: F.struct(text.alias("text"), skip.cast("int").alias("skip"))
+        return F.aggregate(starts, state(F.lit(""), F.lit(0)), lambda s, x: F.when(
+            # the last group of a card brings the separator after it
+            s["skip"] > 0, state(F.concat(s["text"], F.when(s["skip"] == 1, F.regexp_extract(x["group"], "[ -]?$", 0))
+                                          .otherwise("")), s["skip"] - 1))
+            .when(x["card"].isNotNull(), bind(F.size(F.split(x["card"], "[ -]")), lambda n: state(F.concat(
+                s["text"], F.lit("<"), x["card"], F.lit(">"),
+                F.when(n == 1, F.regexp_extract(x["group"], "[ -]?$", 0)).otherwise("")), n - 1)))
+            .otherwise(state(F.concat(s["text"], x["group"]), F.lit(0))), lambda s: s["text"])
+
+    return bind(bind(matches(numbers, "[0-9]+[ -]?"), bracketed), lambda found: F.when(
+        ~found.contains("<") & is_card(numbers), F.concat(F.lit("<"), numbers, F.lit(">"))).otherwise(found))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -93,13 +135,32 @@ def _phone(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match of ``PATTERN``; invalid addresses and dates stay as they are."""
+    """The pseudonym of one e-mail or network address, date, id or phone number; invalid ones stay as they are."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(value.contains("@"), F.concat(permute_text(F.substring_index(value, "@", 1), key, "name"), F.lit("@"),
                                                  F.substring_index(value, "@", -1)))
             .when(whole(ADDRESS), _address(value, key)).when(whole(DATE), _date(value, key))
-            .when(whole(ID_NUMBER), permute_text(value, key, "id")).when(whole(CARD), _card(value, key))
-            .otherwise(_phone(value, key)))
+            .when(whole(ID_NUMBER), permute_text(value, key, "id")).otherwise(_phone(value, key)))
+
+
+def _part(old: Column, new: Column) -> Column:
+    return F.array(F.struct(old.alias("old"), new.alias("new")))
+
+
+def _parts(value: Column, pattern: str, of_match: Callable[[Column], Column]) -> Column:
+    """``value`` in parts, each with its old and new text: ``of_match`` gives those of a match, the others stay."""
+    return F.flatten(F.zip_with(between(value, pattern), matches(value, pattern), lambda gap, m: F.when(
+        m.isNull(), _part(gap, gap)).otherwise(F.concat(_part(gap, gap), of_match(m)))))
+
+
+def _of_match(value: Column, key: str) -> Column:
+    """The parts of one match of ``PATTERN``."""
+    def within(m: Column) -> Column:
+        card = F.regexp_replace(m, "[<>]", "")
+        return F.when(m.startswith("<"), _part(card, _card(card, key))).otherwise(_part(m, pseudonym(m, key)))
+    numbers = value.rlike("^[0-9 -]+$") & ~value.rlike(f"^(?:{DATE}|{ID_NUMBER}|{PHONE})$")
+    return F.when(numbers, bind(_cards_in_brackets(value), lambda v: _parts(v, WITHIN_NUMBERS, within))).otherwise(
+        _part(value, pseudonym(value, key)))
 
 
 def pseudonymise(documents: DataFrame, key: str, text: str = "text", name: str = "n_pseudonyms") -> DataFrame:
@@ -109,11 +170,9 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text", name: str =
     number 0; a column that has the name already is replaced.
     """
     value = documents[text]
-    new = F.when(value.rlike(PATTERN), bind(F.transform(matches(value, PATTERN), lambda m: F.struct(
-        m.alias("old"), pseudonym(m, key).alias("new"))), lambda found: F.struct(
-            F.array_join(F.flatten(F.zip_with(between(value, PATTERN), found["new"], lambda gap, m: F.array(
-                gap, F.coalesce(m, F.lit(""))))), "").alias("text"),
-            F.size(F.filter(found, lambda m: m["old"] != m["new"])).alias("n"))))
+    new = F.when(value.rlike(PATTERN), bind(_parts(value, PATTERN, lambda m: _of_match(m, key)), lambda parts: F.struct(
+        F.array_join(parts["new"], "").alias("text"),
+        F.size(F.filter(parts, lambda p: p["old"] != p["new"])).alias("n"))))
     columns = [c for c in documents.columns if c != name]
     rows = documents.select(*columns, new.alias("__new"))
     return rows.select(*[F.coalesce("__new.text", text).alias(text) if c == text else F.col(c) for c in columns],
