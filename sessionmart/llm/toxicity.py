@@ -190,8 +190,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", t
 
     The sample is fixed by a hash of the key, so reruns give the same model.
     Rows with a null key, text or label teach nothing and are left out.
+    Documents none of which can be learned from are an error, as a model of
+    nothing would score them all alike.
     """
     rows = labelled_sample(documents.where(F.length(text) <= longest), labels, key, label, sample, [text])
+    if not rows and not documents.isEmpty():
+        raise ValueError(f"no document has a {label!r} label and a text of up to {longest} characters to learn from")
     return train([r[0] for r in rows], np.array([r[1] for r in rows], float))
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
-from sessionmart.llm import quality, toxicity
+from sessionmart.llm import quality, samples, toxicity
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
 
@@ -49,6 +50,23 @@ def test_models_without_both_labels_or_any_rows():
     assert none.scores(quality.text_statistics(["", "a"])).tolist() == [0.5, 0.5]
 
 
+def test_labels_of_other_documents_take_no_place_in_the_sample(spark):
+    texts, toxic = insulting(random.Random(4), 40)
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS toxic")
+    rows = samples.labelled_sample(documents, labels, "doc_id", "toxic", 30, ["text"])
+    assert len({r[0] for r in rows}) == len(rows) == 30
+    assert all(r[1] == toxic[texts.index(r[0])] for r in rows)
+
+
+def test_no_labelled_text_is_an_error(spark):
+    documents = spark.createDataFrame([(1, "a b"), (2, "c " * 20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(2, 1), (3, 0)], "doc_id long, toxic int")
+    with pytest.raises(ValueError, match="to learn from"):
+        toxicity.fit_toxicity(documents, labels, longest=20)
+    assert toxicity.fit_toxicity(documents.limit(0), labels).scores(["a"]).tolist() == [0.5]
+
+
 def test_statistics_of_a_small_text():
     row = dict(zip(quality.STATISTICS, quality.text_statistics(["", "Aa aa aa\nx1 #\nx1 #"])[1].tolist()))
     assert row["log_words"] == np.float32(np.log1p(7)) and row["longest_word"] == 2
