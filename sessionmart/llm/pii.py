@@ -13,6 +13,9 @@ addresses stay in range, and dates are real days in the same notation.  Long
 numbers without a valid check digit are no card numbers and stay; cards,
 phone numbers, dates and id numbers are looked for within them.
 
+Of card and phone numbers only the digits are permuted, so that one number
+has one pseudonym however its digits are grouped.
+
 All of it is column expressions: no text moves.
 """
 
@@ -37,6 +40,8 @@ CARD_GROUPS = {5: "[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}", 4: "[0-9]{4}(?:[
 PHONE = (r"(?<![A-Za-z0-9])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
          r"|\+[0-9]{1,3}(?:[ .-]?[0-9]){7,12})(?![A-Za-z0-9])")
 ID_NUMBER = r"(?<![A-Za-z0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![A-Za-z0-9-])"
+# International calling codes
+COUNTRY = (r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9](?:[ .-]?[0-9]){2})")
 PATTERN = "|".join((EMAIL, ADDRESS, DATE, ID_NUMBER, NUMBERS, PHONE))
 WITHIN_NUMBERS = "|".join(("<[^>]*>", DATE, ID_NUMBER, PHONE))  # cards are put in brackets first
 
@@ -77,6 +82,12 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _with_digits(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced by ``digits``, in order."""
+    return bind(digits, lambda new: F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
+        c.rlike("[0-9]"), F.substring(new, F.length(_digits(F.substring(value, F.lit(1), i + 1))), F.lit(1))).otherwise(c)), ""))
+
+
 def is_card(value: Column) -> Column:
     """Whether ``value``, digits with any separators, has the length and the check digit of a card number."""
     return bind(_digits(value), lambda d: F.length(d).between(13, 19) & (
@@ -84,8 +95,9 @@ def is_card(value: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    return bind(permute_text(F.regexp_extract(value, "^(.*)[0-9]$", 1), key, "card"), lambda new: F.concat(
-        new, check_digit(new).cast("string")))
+    front = bind(_digits(value), lambda d: F.substring(d, F.lit(1), F.length(d) - 1))
+    return _with_digits(value, bind(permute_text(front, key, "card"), lambda new: F.concat(
+        new, check_digit(new).cast("string"))))
 
 
 def _cards_in_brackets(numbers: Column) -> Column:
@@ -130,8 +142,9 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^(\+[0-9]{1,3}[ .-])?", 0)
-    return F.concat(country, permute_text(F.substring(value, F.length(country) + 1, F.length(value)), key, "phone"))
+    country = F.regexp_extract(value, f"^(?:{COUNTRY})?", 0)
+    return bind(F.substring(value, F.length(country) + 1, F.length(value)), lambda rest: F.concat(
+        country, _with_digits(rest, permute_text(_digits(rest), key, "phone"))))
 
 
 def pseudonym(value: Column, key: str) -> Column:
