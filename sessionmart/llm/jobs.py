@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmart.llm import embeddings, mixing, packing, passages, pii, quality, rules, secrets, simhash, toxicity
+from sessionmart.llm import embeddings, mixing, packing, passages, pii, quality, rules, secrets, simhash, toxicity, whitening
 from sessionmart.llm.storage import stored
 from sessionmart.sources.tables import read_table
 
@@ -59,6 +59,13 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.coalesce(F.col("component") == F.col("vec_id"), F.lit(False)).alias("kept"))
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of each vector, fitted on the vectors as they lie on a grid of 1/64."""
+    found = whitening.whiten_vectors(read_table(spark, data_dir, "embeddings"), components=16)
+    return found.select("vec_id", "component", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "whitened",
+                        "explained", "identity_error")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """All documents as token pieces in sequences of 2048, with a checksum of each piece's tokens.
 
