@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmart.llm import embeddings, mixing, packing, passages, pii, quality, rules, secrets, simhash, toxicity, whitening
+from sessionmart.llm import decontamination, embeddings, mixing, packing, passages, pii, quality, rules, secrets, simhash, toxicity, whitening
 from sessionmart.llm.storage import stored
 from sessionmart.sources.tables import read_table
 
@@ -21,6 +21,30 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+BENCHMARK_PASSAGES_SQL = r"""
+WITH items AS (
+  SELECT item_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w FROM benchmark),
+windows AS (
+  SELECT DISTINCT item_id, w[p:p + 9] AS words FROM (SELECT item_id, w, unnest(range(1, greatest(len(w) - 8, 2))) AS p FROM items)
+  WHERE len(w) > 0),
+docs AS (
+  SELECT row_number() OVER () AS d, doc_id,
+         coalesce(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), []) AS w FROM documents),
+places AS (
+  SELECT d, p, w[p:p + m - 1] AS words
+  FROM (SELECT d, w, m, unnest(range(1, len(w) - m + 2)) AS p FROM docs, (SELECT DISTINCT len(words) AS m FROM windows))),
+found AS (SELECT d, p, len(words) AS m, item_id FROM places JOIN windows USING (words)),
+hits AS (SELECT d, count(DISTINCT place) AS n FROM (SELECT d, unnest(range(p, p + m)) AS place FROM found) GROUP BY d),
+listed AS (
+  SELECT d, count(*) AS n, string_agg(item, ',' ORDER BY item) AS ids FROM (SELECT DISTINCT d, item_id::VARCHAR AS item FROM found)
+  GROUP BY d)
+SELECT doc_id, len(w) AS n_words, coalesce(h.n, 0) AS n_hit, coalesce(l.n, 0) AS n_items, sha256(coalesce(ids, '')) AS items_sha256,
+       h.n IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits h USING (d) LEFT JOIN listed l USING (d)"""
+
+
 def _held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % 5 == 0
 
@@ -59,6 +83,14 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.coalesce(F.col("component") == F.col("vec_id"), F.lit(False)).alias("kept"))
 
 
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of ten words that a benchmark item has too, and in how many items."""
+    found = decontamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 16 whitened components of each vector, fitted on the vectors as they lie on a grid of 1/64."""
     found = whitening.whiten_vectors(read_table(spark, data_dir, "embeddings"), components=16)
