@@ -7,6 +7,7 @@ accuracy on unseen documents can be read off the result.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,8 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+log = logging.getLogger(__name__)
+
 BENCHMARK_PASSAGES_SQL = r"""
 WITH items AS (
   SELECT item_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -145,9 +148,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                          "character_distance", "word_distance")
 
 
-def pseudonymised_texts(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with personal numbers, addresses and dates replaced by pseudonyms of the same format.
 
-    Pass a secret ``key`` in production: it decides the pseudonyms, and undoes them.
+    The key that decides the pseudonyms, and undoes them, comes from the setting ``spark.sessionmart.pseudonymKey``.
     """
+    key = spark.conf.get("spark.sessionmart.pseudonymKey", None)
+    if key is None:
+        log.warning("spark.sessionmart.pseudonymKey is unset: whoever knows this library can undo the pseudonyms")
+        key = "corpus"
     return pii.pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)

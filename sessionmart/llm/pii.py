@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from sessionmart.llm.expressions import between, bind, matches
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
 # Groups of 13 digits or more, up to an address, a date or a phone number with dots or slashes
@@ -37,6 +37,10 @@ NUMBERS = (r"(?<![A-Za-z0-9])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?![A-Za-z])"
 # The usual groups of card numbers, by their count
 CARD_GROUPS = {5: "[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}", 4: "[0-9]{4}(?:[ -][0-9]{4}){3}",
                3: "[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", 1: "[0-9]{13,19}"}
+# First digits of card issuers' numbers, and after them the number of all further digits
+ISSUERS = {"4": "12|15|18", "5[1-5]": "14", "2(?:22[1-9]|2[3-9][0-9]|[3-6][0-9]{2}|7[01][0-9]|720)": "12", "3[47]": "13",
+           "(?:6011|64[4-9][0-9]|65[0-9]{2}|62[0-9]{2}|35(?:2[89]|[3-8][0-9]))": "12|13|14|15", "3(?:0[0-5]|[689][0-9])": "11|12|13|14|15|16"}
+CARD = "|".join(f"{first}[0-9]{{{n}}}" for first, rest in ISSUERS.items() for n in rest.split("|"))
 PHONE = (r"(?<![A-Za-z0-9])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
          r"|\+[0-9]{1,3}(?:[ .-]?[0-9]){7,12})(?![A-Za-z0-9])")
 ID_NUMBER = r"(?<![A-Za-z0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![A-Za-z0-9-])"
@@ -47,16 +51,19 @@ WITHIN_NUMBERS = "|".join(("<[^>]*>", DATE, ID_NUMBER, PHONE))  # cards are put
 
 ROUNDS = 8
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 200, 365  # dates are permuted within 200 * 365 days
+# Days after the 12th, before each month of a common year and in all of it
+LATE_DAYS = [0, 19, 35, 54, 72, 91, 109, 128, 147, 165, 184, 202, 221]
 
 
 def permute(digits: Column, bases: Column, key: str, kind: str) -> Column:
     """The array ``digits`` (each below its base) under the permutation of ``key`` for values of this ``kind``."""
-    def step(state: Column, turn: Column) -> Column:
+    def step(state: Column, turn: Column, bases: Column) -> Column:
         others = F.filter(state, lambda d, i: (i + turn) % 2 == 1)
         noise = F.sha2(F.concat_ws(",", F.lit(f"{key}/{kind}"), F.size(state), turn, F.array_join(others.cast("array<string>"), ",")), 256)
         return bind(noise, lambda hexes: F.transform(state, lambda d, i: F.when((i + turn) % 2 == 1, d).otherwise(
             (d + F.conv(F.substring(hexes, (i % 16) * 4 + 1, F.lit(4)), 16, 10).cast("int")) % bases[i])))
-    return F.aggregate(F.array(*map(F.lit, range(ROUNDS))), digits, step)
+    return bind(bases, lambda known: F.aggregate(
+        F.array(*map(F.lit, range(ROUNDS))), digits, lambda state, turn: step(state, turn, known)))
 
 
 def permute_text(value: Column, key: str, kind: str) -> Column:
@@ -89,14 +96,17 @@ def _with_digits(value: Column, digits: Column) -> Column:
 
 
 def is_card(value: Column) -> Column:
-    """Whether ``value``, digits with any separators, has the length and the check digit of a card number."""
-    return bind(_digits(value), lambda d: F.length(d).between(13, 19) & (
+    """Whether ``value``, digits with any separators, has an issuer's first digits and length, and the check digit, of a card."""
+    return bind(_digits(value), lambda d: d.rlike(f"^(?:{CARD})$") & (
         check_digit(F.substring(d, F.lit(1), F.length(d) - 1)) == F.substring(d, -1, 1).cast("int")))
 
 
 def _card(value: Column, key: str) -> Column:
-    front = bind(_digits(value), lambda d: F.substring(d, F.lit(1), F.length(d) - 1))
-    return _with_digits(value, bind(permute_text(front, key, "card"), lambda new: F.concat(
+    """A card number of the same issuer: its first digits stay."""
+    digits = _digits(value)
+    issuer = F.regexp_extract(digits, f"^(?:{'|'.join(ISSUERS)})", 0)
+    own = F.substring(digits, F.length(issuer) + 1, F.length(digits) - F.length(issuer) - 1)
+    return _with_digits(value, bind(F.concat(issuer, permute_text(own, key, "card")), lambda new: F.concat(
         new, check_digit(new).cast("string"))))
 
 
@@ -111,14 +121,16 @@ def _cards_in_brackets(numbers: Column) -> Column:
     def bracketed(groups: Column) -> Column:
         starts = F.transform(groups, lambda g, i: F.struct(g.alias("group"), card_at(groups, i).alias("card")))
         state = lambda text, skip: F.struct(text.alias("text"), skip.cast("int").alias("skip"))
-        return F.aggregate(starts, state(F.lit(""), F.lit(0)), lambda s, x: F.when(
+        # Without a card, as in long tables of numbers, there is nothing to put together.
+        return bind(starts, lambda found: F.when(F.exists(found, lambda x: x["card"].isNotNull()), F.aggregate(
+            found, state(F.lit(""), F.lit(0)), lambda s, x: F.when(
             # the last group of a card brings the separator after it
             s["skip"] > 0, state(F.concat(s["text"], F.when(s["skip"] == 1, F.regexp_extract(x["group"], "[ -]?$", 0))
                                           .otherwise("")), s["skip"] - 1))
             .when(x["card"].isNotNull(), bind(F.size(F.split(x["card"], "[ -]")), lambda n: state(F.concat(
                 s["text"], F.lit("<"), x["card"], F.lit(">"),
                 F.when(n == 1, F.regexp_extract(x["group"], "[ -]?$", 0)).otherwise("")), n - 1)))
-            .otherwise(state(F.concat(s["text"], x["group"]), F.lit(0))), lambda s: s["text"])
+            .otherwise(state(F.concat(s["text"], x["group"]), F.lit(0))), lambda s: s["text"])).otherwise(numbers))
 
     return bind(bind(matches(numbers, "[0-9]+[ -]?"), bracketed), lambda found: F.when(
         ~found.contains("<") & is_card(numbers), F.concat(F.lit("<"), numbers, F.lit(">"))).otherwise(found))
@@ -130,6 +142,22 @@ def _address(value: Column, key: str) -> Column:
         permute(parts, F.array(*[F.lit(256)] * 4), key, "address").cast("array<string>"), ".")).otherwise(value)
 
 
+def _month_first(value: Column, key: str) -> Column:
+    """Another date after the 12th of a month, so that it can't be read with the day first; null if ``value`` is none."""
+    day = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).cast("date")
+    starts = F.array(*map(F.lit, LATE_DAYS))
+    year, place = F.year(day) - int(FIRST_DAY[:4]), F.element_at(starts, F.month(day)) + F.dayofmonth(day) - 13
+
+    def usual(d: Column) -> Column:
+        month = F.size(F.filter(starts, lambda s: s <= d[1]))
+        return F.date_format(F.make_date(d[0] + int(FIRST_DAY[:4]), month, d[1] - F.element_at(starts, month) + 13), "MM/dd/yyyy")
+
+    leap = permute(F.array(F.floor(year / 4).cast("int") - 1), F.array(F.lit((YEARS - 1) // 4)), key, "leap day")
+    return F.when(~year.between(0, YEARS - 1), value).when(
+        value.startswith("02/29"), F.concat(F.lit("02/29/"), (leap[0] * 4 + int(FIRST_DAY[:4]) + 4).cast("string"))).when(
+        F.dayofmonth(day) > 12, bind(permute(F.array(year, place), F.array(F.lit(YEARS), F.lit(LATE_DAYS[-1])), key, "late date"), usual))
+
+
 def _date(value: Column, key: str) -> Column:
     def moved(form: str) -> Column:
         day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY))
@@ -137,7 +165,7 @@ def _date(value: Column, key: str) -> Column:
         return F.when(day.between(0, YEARS * DAYS - 1), bind(new, lambda d: F.date_format(
             F.date_add(F.lit(FIRST_DAY).cast("date"), d[0] * DAYS + d[1]), form)))
     found = F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("."), moved("dd.MM.yyyy")).otherwise(
-        F.coalesce(moved("dd/MM/yyyy"), moved("MM/dd/yyyy")))
+        F.coalesce(moved("dd/MM/yyyy"), _month_first(value, key)))
     return F.coalesce(found, value)
 
 
