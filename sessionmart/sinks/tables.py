@@ -139,6 +139,12 @@ def staged_replace(spark: SparkSession, df: DataFrame, name: str, table_root: st
     return spark.table(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that table ``name`` points at."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location")
+    return described.first()["data_type"].rstrip("/")
+
+
 def unused_versions(spark: SparkSession, name: str, table_root: str) -> list[str]:
     """Version folders under ``table_root`` that table ``name`` no longer points at, for an operator to review.
 
