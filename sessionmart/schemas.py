@@ -62,6 +62,15 @@ NPS = T.StructType([
     T.StructField("score", T.ShortType()),
 ])
 
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 # Key and version rule of the stored price table: the newest load wins the
 # whole row; equal load times fall to the larger prices, then the volume.
 PRICE_KEYS = ("symbol", "date")

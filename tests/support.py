@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("user_session_channel", "session_timestamp", "session_transaction",
-          "name_gender_files", "price_fetches", "stock_info", "nps")
+          "name_gender_files", "price_fetches", "stock_info", "nps", "events")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from sessionmart.jobs import journeys, prices, sessions, streams, summaries, surveys
+from sessionmart.jobs import events, journeys, prices, sessions, streams, summaries, surveys
 from tests.support import assert_same_rows
 
 APPROXIMATE = {"channel_attribution"}  # sums of fractions, compared in test_journeys
@@ -19,7 +19,7 @@ ORDERED = {"revenue_ranking", "monthly_channels_in_order", "gross_revenue_by_use
 
 
 def _cases():
-    for module in (sessions, journeys, prices, surveys, summaries, streams):
+    for module in (sessions, events, journeys, prices, surveys, summaries, streams):
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()
