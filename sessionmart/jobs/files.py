@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sessionmart.operators.similar import one_edit_apart
 from sessionmart.plans.loads import refresh_from_files
 from sessionmart.sinks.workspace import new_workspace
 from sessionmart.sources import csv_text
@@ -34,3 +36,13 @@ def refreshed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "name_gender")
     return refresh_from_files(spark, _files(spark, data_dir), ws.table("name_gender"),
                               ws.table_root("name_gender"))
+
+
+def similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names in the landed files that differ by one typing error, and how many records hold each."""
+    records = csv_records(spark, data_dir).groupBy("name").agg(F.count("*").alias("records"))
+    pairs = one_edit_apart(records, "name")
+    first = records.select(F.col("name").alias("a"), "records")
+    second = records.select(F.col("name").alias("b"), F.col("records").alias("similar_records"))
+    return pairs.join(first, "a").join(second, "b").select(
+        F.col("a").alias("name"), F.col("b").alias("similar_name"), "records", "similar_records")

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionmart.plans import journeys
+from sessionmart.plans import activity, journeys
+from sessionmart.plans.markov import markov_attribution as attribute_by_removal
+from sessionmart.sinks.workspace import new_workspace
 from sessionmart.sources.tables import session_tables
 
 _CLEAN = """
@@ -68,6 +70,13 @@ SELECT CASE WHEN s * t = 1 THEN 'once' WHEN s * t > 1 THEN 'repeated' WHEN s > 0
 FROM counted GROUP BY 1"""
 
 
+ROLLING_ACTIVE_USERS_SQL = """
+WITH active AS (
+  SELECT DISTINCT a.userid, b.ts::DATE AS day FROM session_timestamp b JOIN user_session_channel a ON a.sessionid = b.sessionid
+  WHERE a.userid IS NOT NULL AND b.ts IS NOT NULL)
+SELECT (day + i::INTEGER) AS day, count(DISTINCT userid) AS active_users FROM active, range(30) AS later(i) GROUP BY 1"""
+
+
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session with its user, channel, start and payments, whatever rows are repeated."""
     return journeys.clean_sessions(*session_tables(spark, data_dir))
@@ -87,3 +96,22 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much money the revenue reports count once, count repeatedly or miss, and why."""
     return journeys.revenue_reconciliation(*session_tables(spark, data_dir))
+
+
+def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per channel in proportion to what would be lost without it, by a Markov chain over all journeys."""
+    return attribute_by_removal(clean_sessions(spark, data_dir))
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, the distinct users of the 30 days up to it."""
+    channels, timestamps, _ = session_tables(spark, data_dir)
+    return activity.rolling_active_users(channels, timestamps, days=30)
+
+
+def yearly_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per year and channel, estimated from stored daily summaries that can be merged."""
+    channels, timestamps, _ = session_tables(spark, data_dir)
+    ws = new_workspace(spark, "user_sketches")
+    return activity.yearly_users(activity.refresh_daily_sketches(
+        spark, channels, timestamps, ws.table("daily_users"), ws.table_root("daily_users")))

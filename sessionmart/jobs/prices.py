@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionmart.functions.dates import load_timestamp, text_to_date
+from sessionmart.operators.as_of import as_of_each_day
 from sessionmart.operators.groups import asc_nulls_last, order_key
 from sessionmart.operators.latest import latest_per_key, revisions
 from sessionmart.plans import loads
@@ -57,6 +58,16 @@ WITH {_STAMPED}
 SELECT symbol, date, open, high, low, close, volume, created_date FROM stock_info
 UNION ALL SELECT * FROM stamped"""
 
+REPORTED_PRICES_SQL = f"""
+WITH {_STAMPED},
+known AS (
+  SELECT * FROM (SELECT * FROM stock_info UNION ALL SELECT * FROM stamped) WHERE created_date IS NOT NULL AND date IS NOT NULL),
+seen AS (
+  SELECT report_day, known.*, row_number() OVER (PARTITION BY report_day, symbol ORDER BY date DESC, {_VERSION_ORDER}) AS rn
+  FROM (SELECT DISTINCT created_date::DATE AS report_day FROM known) JOIN known
+    ON created_date::DATE <= report_day AND date <= report_day)
+SELECT report_day, symbol, date, open, high, low, close, volume, created_date FROM seen WHERE rn = 1"""
+
 LATEST_FETCHED_PRICES_SQL = f"WITH {_STAMPED} {_latest_sql('stamped')}"
 
 UPSERT_FETCHED_PRICES_SQL = f"""
@@ -274,3 +285,9 @@ def default_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "stock_info")
     tables.insert_with_defaults(spark, rows, table, [c for c in STOCK_INFO.names if c != "created_date"])
     return spark.table(table)
+
+
+def reported_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price report of each past day on which prices were loaded: every symbol's newest bar as it was known then."""
+    rows = stored_plus_fetched(spark, data_dir)
+    return as_of_each_day(rows, "symbol", "date", PRICE_VERSION, PRICE_TIES)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionmart.functions.numeric import cast_double, null_if
 from sessionmart.operators.keys import key_violations
+from sessionmart.plans import summary
 from sessionmart.schemas import NPS
 from sessionmart.sinks import tables
 from sessionmart.sinks.workspace import new_workspace
@@ -49,3 +50,8 @@ def nonzero_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every survey score, with zero turned into null."""
     nps = read_table(spark, data_dir, "nps")
     return nps.select("id", "score", null_if("score", 0).alias("score_nonzero"))
+
+
+def promoter_score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's net promoter score with its 95% interval."""
+    return summary.promoter_score_intervals(read_table(spark, data_dir, "nps"))

@@ -23,7 +23,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmart.functions.dates import month_label
@@ -243,6 +243,27 @@ def monthly_promoter_score(surveys: DataFrame) -> DataFrame:
     return counts.withColumn("nps", 100.0 * (F.col("promoters") - F.col("detractors")) / F.col("responses"))
 
 
+def promoter_score_intervals(surveys: DataFrame) -> DataFrame:
+    """Each month's ``nps`` with the limits ``low`` and ``high`` within which 95% of resampled scores lie.
+
+    Resampling draws as many responses as the month has from its own, with
+    replacement.  The mean of such draws is nearly normal; its limits follow
+    from the counts alone, corrected for skewness, so no draw is made.
+    """
+    n, p, d = (F.col(c).cast("double") for c in ("responses", "promoters", "detractors"))
+    mean, square = (p - d) / n, (p + d) / n  # of responses counted as 1, 0 and -1
+    variance = square - mean * mean
+    third = mean - 3 * mean * square + 2 * mean * mean * mean
+    z = 1.959963984540054  # 97.5% of a normal distribution lie below
+    skewness = F.coalesce(F.try_divide(third, F.pow(variance, F.lit(1.5)) * F.sqrt(n)), F.lit(0.0)) * (z * z - 1) / 6
+
+    def limit(side: float) -> Column:
+        return F.when(variance <= 0, F.col("nps")).otherwise(F.greatest(F.lit(-100.0), F.least(F.lit(100.0), 100 * (
+            mean + F.sqrt(variance / n) * (side + skewness)))))
+
+    return monthly_promoter_score(surveys).select("month", "responses", "nps", limit(-z).alias("low"), limit(z).alias("high"))
+
+
 def nps_summary_spec(surveys: str = "nps") -> SummarySpec:
     """Monthly net promoter score, published as ``nps_summary``."""
     return SummarySpec(table="nps_summary", query=lambda spark: monthly_promoter_score(spark.table(surveys)),
