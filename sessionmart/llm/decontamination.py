@@ -30,8 +30,8 @@ from sessionmart.llm.expressions import bind, matches
 from sessionmart.llm.storage import stored
 from sessionmart.operators.groups import join_group_values
 
-# Runs of ASCII letters, digits and all characters beyond ASCII
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of lower-case ASCII letters, digits and all characters beyond ASCII
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def lower_words(text: Column) -> Column:
@@ -86,9 +86,12 @@ def find_passages(documents: DataFrame, items: DataFrame, key: str = "doc_id", t
     wanted = stored(parts.select("shingle").distinct(), "item_shingles")
 
     found = F.concat(none, *[shingles(F.col("words"), n) for n in lengths])
-    hits = stored(documents.select(*row, lower_words(F.col(text)).alias("words"))
-                  .select("d1", "d2", F.size("words").alias("n_words"), F.inline(found))
-                  .join(wanted, "shingle", "left_semi"), "shared_shingles")
+    # Each document also has a row at place 0, so that its texts are read only once.  Any hash but null spreads these well.
+    itself = F.array(F.struct(F.lit(0).alias("at"), F.col("d1").alias("shingle")))
+    rows = stored(documents.select(F.col(key).alias("key"), *row, lower_words(F.col(text)).alias("words"))
+                  .select("key", "d1", "d2", F.size("words").alias("n_words"), F.inline(F.concat(itself, found)))
+                  .join(wanted.withColumn("shared", F.lit(True)), "shingle", "left").where("at = 0 OR shared"), "shared_shingles")
+    hits = rows.where("at > 0").select("d1", "d2", "n_words", "at", "shingle")
 
     counts = hits.groupBy("shingle").agg(F.count("*").alias("places"))
     rarest = (parts.join(counts, "shingle", "left").groupBy("id", "length", "first", "last", "last_at")
@@ -113,6 +116,6 @@ def find_passages(documents: DataFrame, items: DataFrame, key: str = "doc_id", t
               .join(windows.select("id", "item"), "id").groupBy("windows").agg(F.array_sort(F.collect_set("item")).alias("items")))
     judged = join_group_values(hit, listed, ["windows"]).drop("windows")
     nothing = F.array().cast(judged.schema["items"].dataType)
-    return (documents.select(F.col(key), *row, F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long").alias("n_words"))
-            .join(judged, ["d1", "d2"], "left")
-            .select(key, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", nothing).alias("items")))
+    return (rows.where("at = 0").join(judged, ["d1", "d2"], "left").select(
+        F.col("key").alias(key), F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("items", nothing).alias("items")))
