@@ -5,12 +5,14 @@ As in ``jobs.sessions``, the SQL constants state what each job returns.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionmart.plans import activity, journeys
+from sessionmart.plans import activity, channels as channel_plans, journeys, propensity
 from sessionmart.plans.markov import markov_attribution as attribute_by_removal
 from sessionmart.sinks.workspace import new_workspace
-from sessionmart.sources.tables import session_tables
+from sessionmart.sources.tables import read_table, session_tables
 
 _CLEAN = """
 owners AS (
@@ -76,6 +78,14 @@ WITH active AS (
   WHERE a.userid IS NOT NULL AND b.ts IS NOT NULL)
 SELECT (day + i::INTEGER) AS day, count(DISTINCT userid) AS active_users FROM active, range(30) AS later(i) GROUP BY 1"""
 
+CHANNEL_NAMES_SQL = r"""
+WITH spellings AS (
+  SELECT channel, count(DISTINCT sessionid) AS sessions,
+         trim(regexp_replace(lower(channel), '[\s\x0B\x{85}\pZ]+', ' ', 'g'), ' ') AS plain
+  FROM user_session_channel WHERE channel IS NOT NULL GROUP BY channel)
+SELECT channel, first_value(channel) OVER (PARTITION BY plain ORDER BY sessions DESC, channel) AS agreed_name, sessions
+FROM spellings"""
+
 
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session with its user, channel, start and payments, whatever rows are repeated."""
@@ -115,3 +125,14 @@ def yearly_users(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "user_sketches")
     return activity.yearly_users(activity.refresh_daily_sketches(
         spark, channels, timestamps, ws.table("daily_users"), ws.table_root("daily_users")))
+
+
+def channel_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored spelling of a channel with the name that all its spellings agree on."""
+    return channel_plans.channel_names(read_table(spark, data_dir, "user_session_channel"))
+
+
+def return_propensity(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """How likely each user seen before ``cutoff`` is to come back within 30 days of it."""
+    channels, timestamps, _ = session_tables(spark, data_dir)
+    return propensity.return_propensity(channels, timestamps, cutoff, days=30)

@@ -13,7 +13,7 @@ SKETCHES = T.StructType([T.StructField("day", T.DateType()), T.StructField("chan
 PRECISION = 14  # 2^14 registers: a sketch has 16 KB at most, and a standard error of 0.8 %
 
 
-def _days_of(channels: DataFrame, timestamps: DataFrame, *columns: str) -> DataFrame:
+def active_days(channels: DataFrame, timestamps: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of every timed session of a known user, with each calendar ``day`` on which it starts."""
     days = (timestamps.where(F.col("ts").isNotNull()).groupBy("sessionid")
             .agg(F.collect_set(F.col("ts").cast("date")).alias("days")))
@@ -28,7 +28,7 @@ def rolling_active_users(channels: DataFrame, timestamps: DataFrame, days: int =
     What remains is one change per start and end of an interval, added up
     along the calendar: no row is repeated for every day it counts on.
     """
-    active = _days_of(channels, timestamps, "userid").distinct()
+    active = active_days(channels, timestamps, "userid").distinct()
     by_user = Window.partitionBy("userid").orderBy("day")
     alone = lambda other: F.coalesce(F.abs(F.datediff(other.over(by_user), "day")) > days, F.lit(True))
     change = lambda day, users: F.struct(day.alias("day"), F.lit(users).alias("users"))
@@ -51,7 +51,7 @@ def refresh_daily_sketches(spark: SparkSession, channels: DataFrame, timestamps:
     can be merged, and users that several of them stand for count once.
     """
     create_table(spark, table, SKETCHES, table_root)
-    fresh = (_days_of(channels, timestamps, "userid", "channel").where(F.col("day").between(first_day, last_day))
+    fresh = (active_days(channels, timestamps, "userid", "channel").where(F.col("day").between(first_day, last_day))
              .groupBy("day", "channel").agg(F.hll_sketch_agg("userid", PRECISION).alias("users")))
     others = spark.table(table).where(~F.col("day").between(first_day, last_day))
     return staged_replace(spark, others.unionByName(fresh), table, table_root)

@@ -142,21 +142,23 @@ def refresh_from_file(spark: SparkSession, files: DataFrame, file_name: str, tab
     return full_refresh(spark, csv_records(one).select("name", "gender"), table, table_root)
 
 
-def newest_well_formed(files: DataFrame):
-    """(fetched_at, file_name) of the newest well-formed file, or None."""
-    from sessionmart.sources.csv_text import checked_files
-
-    newest = (checked_files(files).where("well_formed")
-              .agg(F.max(F.struct("fetched_at", "file_name")).alias("newest"))
-              .first()["newest"])
-    return newest
+def check_landed_files(files: DataFrame, names: int = 20):
+    """Parse every landed file once and tell the good from the bad.
 
-
-def malformed_files(files: DataFrame) -> list[str]:
-    """Names of the landed files that hold a record without exactly two fields."""
+    Returns (fetched_at, file_name) of the newest well-formed file or None,
+    the number of malformed files, and the first ``names`` of their names.
+    """
     from sessionmart.sources.csv_text import checked_files
 
-    return sorted(r[0] for r in checked_files(files).where(~F.col("well_formed")).select("file_name").collect())
+    # Only the verdicts are kept, a short row per file, for the two questions below.
+    checked = checked_files(files).select("file_name", "fetched_at", "well_formed").persist()
+    try:
+        found = checked.agg(F.max(F.when(F.col("well_formed"), F.struct("fetched_at", "file_name"))).alias("newest"),
+                            F.count_if(~F.col("well_formed")).alias("malformed")).first()
+        first = checked.where(~F.col("well_formed")).orderBy("file_name").limit(names).collect() if found["malformed"] else []
+        return found["newest"], found["malformed"], [r["file_name"] for r in first]
+    finally:
+        checked.unpersist()
 
 
 def refresh_from_files(spark: SparkSession, files: DataFrame, table: str, table_root: str) -> DataFrame:
@@ -170,9 +172,9 @@ def refresh_from_files(spark: SparkSession, files: DataFrame, table: str, table_
     """
     from sessionmart.sources.csv_text import csv_records
 
-    for name in malformed_files(files):
-        log.warning("skipped malformed file %s", name)
-    newest = newest_well_formed(files)
+    newest, malformed, names = check_landed_files(files)
+    if malformed:
+        log.warning("skipped %d malformed files: %s%s", malformed, ", ".join(names), ", ..." if malformed > len(names) else "")
     if newest is None:
         create_table(spark, table, NAME_GENDER, table_root)
         return spark.table(table)

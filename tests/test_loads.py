@@ -274,6 +274,14 @@ def test_malformed_files_are_named(spark, ws, caplog):
     assert "bad.csv" in caplog.text and "good.csv" not in caplog.text
 
 
+def test_only_the_first_names_of_malformed_files_are_gathered(spark):
+    rows = [(f"bad{i:02}.csv", T2, "name,gender\nAda") for i in range(30)] + [("good.csv", T1, "name,gender\nAda,F"), ("none.csv", T2, None)]
+    files = spark.createDataFrame(rows, NAME_GENDER_FILES)
+    newest, malformed, names = loads.check_landed_files(files)
+    assert (newest["file_name"], malformed, names) == ("good.csv", 30, [f"bad{i:02}.csv" for i in range(20)])
+    assert loads.check_landed_files(files.limit(0)) == (None, 0, [])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_partition_upsert_equals_full_upsert_and_skips_untouched(spark, folder):
     import os
