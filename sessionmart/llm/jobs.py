@@ -141,7 +141,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of words, symbols and repeats per document, and whether it is long, varied and typical enough to keep."""
-    judged = rules.judge_documents(read_table(spark, data_dir, "documents"))
+    judged = rules.judge_documents(read_table(spark, data_dir, "documents"), least_documents=20)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("typical")).alias("kept"),

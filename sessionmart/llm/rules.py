@@ -6,16 +6,18 @@ Jensen-Shannon distance.  Shouting, symbol soup, tables and lists of names
 all move far from it, whatever the language.  Short texts vary by chance, so
 each comparison has a minimum length.
 
-A document of unknown language is compared with every language found in the
-corpus and judged by the one that suits it best.
+What is usual in a language, its commonest words included, is counted in the
+corpus.  A language with too little text to tell, as one odd page with a name
+of its own, is no reference.  Its documents, and those of unknown language, are
+compared with every reference and judged by the one that suits them best.
 
-All of it is DataFrame operations.  A text is scanned once, for its counts;
-the references are sums of those counts per language.
+All of it is DataFrame operations.  Texts are scanned twice: to count the words
+of each language, and for each document's counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmart.llm.expressions import WORD, bind, matches
@@ -23,10 +25,10 @@ from sessionmart.llm.storage import stored
 
 # Character classes that are counted by removal; "other" is what remains.
 CLASSES = {"upper": "[A-Z]++", "lower": "[a-z]++", "digit": "[0-9]++", "stop": "[.,;:!?'\"()-]++"}
-# The commonest words of English, German, French and Spanish text.
+# The commonest words of English, German, French and Spanish text, which sort documents without a named language.
 COMMON_BY_LANGUAGE = (("the", "of", "and", "to", "in", "is"), ("der", "die", "und", "das", "ein"),
                       ("le", "la", "les", "des", "et"), ("el", "los", "que", "y", "de", "en"))
-COMMON_WORDS = tuple(word for words in COMMON_BY_LANGUAGE for word in words)
+LEAST_SHARE = 1e-4  # of all words; so there are at most 10,000 references
 
 
 def _repeated_words(words: Column) -> Column:
@@ -52,10 +54,57 @@ def _repeated_words(words: Column) -> Column:
         bind(places(h), covered)))
 
 
-def text_counts(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """Per document its counts: words, characters in words, symbols, repeated lines and words, classes, common words."""
+def _occurrences(words: Column, word: Column | str) -> Column:
+    return F.size(words) - F.size(F.array_remove(words, word))
+
+
+def _language(lang: Column, words: Column) -> Column:
+    """The named language, or else a number for the one whose commonest words a text has most of; null without any."""
+    hits = F.array(*[F.struct(sum(_occurrences(words, w) for w in common).alias("n"), F.lit(str(number)).alias("of"))
+                     for number, common in enumerate(COMMON_BY_LANGUAGE)])
+    return F.coalesce(lang, bind(F.array_max(hits), lambda most: F.when(most["n"] > 0, most["of"])))
+
+
+def common_words(documents: DataFrame, text: str = "text", lang: str = "lang", number: int = 6,
+                 least_documents: int = 5) -> DataFrame:
+    """The ``number`` commonest ``words`` of each language ``of`` the corpus, with their ``shares`` of all its words.
+
+    A language has a row if at least ``least_documents`` documents with words
+    and one in 10,000 words of the corpus are in it.
+    """
+    words = documents.select(F.col(lang).alias("lang"), matches(F.coalesce(F.col(text), F.lit("")), WORD).alias("words"))
+    counted = stored(words.select(_language(F.col("lang"), F.col("words")).alias("of"), F.posexplode("words").alias("at", "word"))
+                     .groupBy("of", "word").agg(F.count("*").alias("n"), F.count_if(F.col("at") == 0).alias("texts")), "words")
+    everything = counted.agg(F.sum("n").alias("all_words"))
+    enough = (counted.where("of IS NOT NULL").groupBy("of").agg(F.sum("n").alias("n_words"), F.sum("texts").alias("texts"))
+              .where(F.col("texts") >= least_documents).crossJoin(everything)
+              .where(F.col("n_words") >= LEAST_SHARE * F.col("all_words")).select("of", "n_words"))
+    place = F.row_number().over(Window.partitionBy("of").orderBy(F.desc("n"), "word"))
+    top = counted.withColumn("place", place).where(F.col("place") <= number).join(enough, "of")
+    listed = F.array_sort(F.collect_list(F.struct("place", "word", (F.col("n") / F.col("n_words")).alias("share"))))
+    return top.groupBy("of").agg(listed.alias("top")).select("of", F.col("top.word").alias("words"), F.col("top.share").alias("shares"))
+
+
+def _in_one_row(languages: DataFrame) -> DataFrame:
+    """All languages as one array, in order of their names."""
+    return F.broadcast(languages.agg(F.array_sort(F.collect_list(F.struct("of", *[c for c in languages.columns if c != "of"])))
+                                     .alias("languages")))
+
+
+def _compared() -> Column:
+    """The languages that a document is compared with: its own, or all if that is none of them."""
+    own = F.filter("languages", lambda x: x["of"] == F.col("lang"))
+    return bind(own, lambda x: F.when(F.size(x) > 0, x).otherwise(F.col("languages")))
+
+
+def text_counts(documents: DataFrame, languages: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """Per document its counts: words, characters in words, symbols, repeated lines and words, classes, common words.
+
+    ``common`` has an array for each of the ``languages`` that the document is
+    compared with, which says how often it has each of their commonest words.
+    """
     value = F.coalesce(F.col(text), F.lit(""))
-    rows = documents.select(F.col(key).alias("key"), F.col(lang).alias("lang"), value.alias("text"))
+    rows = documents.select(F.col(key).alias("key"), F.col(lang).alias("lang"), value.alias("text")).crossJoin(_in_one_row(languages))
 
     def without(chars: str) -> Column:
         return F.length("text") - F.length(F.regexp_replace("text", chars, ""))
@@ -63,12 +112,13 @@ def text_counts(documents: DataFrame, key: str = "doc_id", text: str = "text", l
     lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD))
     of_words = bind(matches(F.col("text"), WORD), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), _repeated_words(w).cast("long").alias("n_repeat_words"),
-        F.array(*[F.size(w) - F.size(F.array_remove(w, c)) for c in COMMON_WORDS]).alias("common")))
+        _language(F.col("lang"), w).alias("of"),
+        F.transform(_compared(), lambda x: F.transform(x["words"], lambda c: _occurrences(w, c).cast("long"))).alias("common")))
     return rows.select(
         "key", "lang", of_words.alias("w"), without(r"[\x20\x09-\x0D]++").alias("blanks"), F.length("text").alias("chars"),
         without("[#*$%&|<>]++").cast("long").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.array(*[without(c) for c in CLASSES.values()]).alias("classes")).select(
+        F.array(*[without(c).cast("long") for c in CLASSES.values()]).alias("classes")).select(
         "key", "lang", "w.*", (F.col("chars") - F.col("blanks")).cast("long").alias("word_chars"), "n_symbols",
         "n_dup_lines", "classes")
 
@@ -87,18 +137,9 @@ def divergence(p: Column, q: Column) -> Column:
         F.zip_with(p, q, lambda a, b: (part(a, b) + part(b, a)) / 2), F.lit(0.0), lambda s, x: s + x)))
 
 
-def _guess() -> Column:
-    """The number of the language whose commonest words a text has most of; null without any."""
-    hits, at = [], 0
-    for number, words in enumerate(COMMON_BY_LANGUAGE):
-        hits.append(F.struct(sum(F.col("common")[at + i] for i in range(len(words))).alias("n"), F.lit(number).alias("of")))
-        at += len(words)
-    return bind(F.array_max(F.array(*hits)), lambda most: F.when(most["n"] > 0, most["of"]))
-
-
 def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                     most_characters: float = 0.2, most_words: float = 0.2, least_chars: int = 200,
-                    least_words: int = 100) -> DataFrame:
+                    least_words: int = 100, least_documents: int = 5) -> DataFrame:
     """One row per document: ``key``, its counts, both distances from its language, and ``typical``.
 
     A text is typical unless it has ``least_chars`` characters in words and
@@ -106,41 +147,31 @@ def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     language, or ``least_words`` words and its common words further than
     ``most_words``.  Null texts count as empty, which is typical.
 
-    A document of unknown (null) language gets the distances from the
-    language that suits it best: one named in the corpus, or one told by its
-    commonest words, so that languages no document names are there as well.
+    A document of unknown (null) language, or of one with fewer than
+    ``least_documents`` documents, gets the distances from the language that
+    suits it best: one named in the corpus, or one told by its commonest words,
+    so that languages no document names are there as well.  In a corpus too
+    small for any reference, distances are null and every text is typical.
     """
-    counts = stored(text_counts(documents, key, text, lang), "text_counts")
-
-    def sums(name: str, size: int) -> Column:
-        return F.array(*[F.sum(F.col(name)[i]) for i in range(size)])
-
-    def usual(of: Column) -> DataFrame:
-        return counts.groupBy(of.alias("of")).agg(F.struct(
-            _shares(sums("classes", len(CLASSES)), F.greatest(F.sum("word_chars"), F.lit(1))).alias("classes"),
-            _shares(sums("common", len(COMMON_WORDS)), F.greatest(F.sum("n_words"), F.lit(1))).alias("words")).alias("usual"))
-
-    languages = usual(F.col("lang"))
-    # One row, with an entry per language.
-    every = languages.union(usual(_guess().cast("string"))).where("of IS NOT NULL").agg(F.collect_list("usual").alias("every"))
-    rows = counts.join(languages, F.col("lang").eqNullSafe(F.col("of"))).crossJoin(F.broadcast(every))
-    long = lambda c: F.col(c).cast("array<bigint>")
-
-    def distances(own: Column) -> Column:
-        def from_language(language: Column) -> Column:
-            both = F.struct(
-                F.when(F.col("word_chars") >= least_chars, divergence(own["classes"], language["classes"])).alias("characters"),
-                F.when(F.col("n_words") >= least_words, divergence(own["words"], language["words"])).alias("words"))
-            return bind(both, lambda d: F.struct(F.greatest(
-                F.coalesce(d["characters"], F.lit(0.0)) / most_characters,
-                F.coalesce(d["words"], F.lit(0.0)) / most_words).alias("furthest"), d["characters"].alias("characters"),
-                d["words"].alias("words")))
-        compared = F.when(F.col("lang").isNull() & (F.size("every") > 0), F.col("every")).otherwise(F.array("usual"))
-        return F.array_min(F.transform(compared, from_language))
-
-    own = F.struct(_shares(long("classes"), F.greatest("word_chars", F.lit(1))).alias("classes"),
-                   _shares(long("common"), F.greatest("n_words", F.lit(1))).alias("words"))
-    rows = rows.withColumn("nearest", bind(own, distances)).withColumns(
+    languages = stored(common_words(documents, text, lang, least_documents=least_documents), "languages")
+    counts = stored(text_counts(documents, languages, key, text, lang), "text_counts")
+    sums = F.array(*[F.sum(F.col("classes")[i]) for i in range(len(CLASSES))])
+    classes = counts.groupBy("of").agg(_shares(sums, F.greatest(F.sum("word_chars"), F.lit(1))).alias("classes"))
+    rows = counts.crossJoin(_in_one_row(languages.select("of", "shares").join(classes, "of")))
+
+    def from_language(own: Column, common: Column, language: Column) -> Column:
+        usual = F.concat(language["shares"], F.array(1 - F.aggregate(language["shares"], F.lit(0.0), lambda s, x: s + x)))
+        both = F.struct(
+            F.when(F.col("word_chars") >= least_chars, divergence(own, language["classes"])).alias("characters"),
+            F.when(F.col("n_words") >= least_words, divergence(_shares(common, F.col("n_words")), usual)).alias("words"))
+        return bind(both, lambda d: F.struct(F.greatest(
+            F.coalesce(d["characters"], F.lit(0.0)) / most_characters,
+            F.coalesce(d["words"], F.lit(0.0)) / most_words).alias("furthest"), d["characters"].alias("characters"),
+            d["words"].alias("words")))
+
+    nearest = bind(_shares(F.col("classes"), F.greatest("word_chars", F.lit(1))), lambda own: F.array_min(
+        F.zip_with("common", _compared(), lambda common, language: from_language(own, common, language))))
+    rows = rows.withColumn("nearest", nearest).withColumns(
         {"characters": F.col("nearest.characters"), "words": F.col("nearest.words")})
     typical = ~((F.coalesce("characters", F.lit(0.0)) > most_characters) | (F.coalesce("words", F.lit(0.0)) > most_words))
     return rows.select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
