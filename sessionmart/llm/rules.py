@@ -67,20 +67,26 @@ def _language(lang: Column, words: Column) -> Column:
 
 def common_words(documents: DataFrame, text: str = "text", lang: str = "lang", number: int = 6,
                  least_documents: int = 5) -> DataFrame:
-    """The ``number`` commonest ``words`` of each language ``of`` the corpus, with their ``shares`` of all its words.
+    """The ``number`` commonest ``words`` (letters only) of each language ``of`` the corpus, with their ``shares`` of all its words.
 
     A language has a row if at least ``least_documents`` documents with words
     and one in 10,000 words of the corpus are in it.
     """
     words = documents.select(F.col(lang).alias("lang"), matches(F.coalesce(F.col(text), F.lit("")), WORD).alias("words"))
-    counted = stored(words.select(_language(F.col("lang"), F.col("words")).alias("of"), F.posexplode("words").alias("at", "word"))
-                     .groupBy("of", "word").agg(F.count("*").alias("n"), F.count_if(F.col("at") == 0).alias("texts")), "words")
+    # The language comes first: beside the generator it would carry the whole array along with each word.
+    words = words.select(_language(F.col("lang"), F.col("words")).alias("of"), "words")
+    # The outer form keeps Spark from splitting each text again for a filter on empty arrays.
+    words = words.select("of", F.posexplode_outer("words").alias("at", "word"))
+    # All that is no plain word, as numbers and signs, is counted together.
+    plain = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]++$"), F.col("word"))
+    counted = stored(words.groupBy("of", plain.alias("word")).agg(
+        F.count("at").alias("n"), F.count_if(F.col("at") == 0).alias("texts")), "words")
     everything = counted.agg(F.sum("n").alias("all_words"))
     enough = (counted.where("of IS NOT NULL").groupBy("of").agg(F.sum("n").alias("n_words"), F.sum("texts").alias("texts"))
               .where(F.col("texts") >= least_documents).crossJoin(everything)
               .where(F.col("n_words") >= LEAST_SHARE * F.col("all_words")).select("of", "n_words"))
     place = F.row_number().over(Window.partitionBy("of").orderBy(F.desc("n"), "word"))
-    top = counted.withColumn("place", place).where(F.col("place") <= number).join(enough, "of")
+    top = counted.where("word IS NOT NULL").withColumn("place", place).where(F.col("place") <= number).join(enough, "of")
     listed = F.array_sort(F.collect_list(F.struct("place", "word", (F.col("n") / F.col("n_words")).alias("share"))))
     return top.groupBy("of").agg(listed.alias("top")).select("of", F.col("top.word").alias("words"), F.col("top.share").alias("shares"))
 
