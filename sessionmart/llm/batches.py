@@ -61,25 +61,32 @@ def map_texts(df: DataFrame, text: str, compute: Callable[[list[str]], Sequence]
     return source.mapInArrow(run, schema)
 
 
-def sorted_groups(batches, key: str) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
-    """The groups of equal ``key`` in batches sorted by it, as one array per column; one group is held at a time."""
+def sorted_groups(batches, key: str, least: int = 1) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    """The groups of equal ``key`` in batches sorted by it, as one array per column; one group is held at a time.
+
+    Groups of fewer than ``least`` rows are passed over.
+    """
     held: list[pa.RecordBatch] = []
     last = None
 
     def whole():
-        table = pa.Table.from_batches(held)
-        return last, {c: table.column(c).to_numpy() for c in table.column_names}
+        if sum(map(len, held)) >= least:
+            table = pa.Table.from_batches(held)
+            yield last, {c: table.column(c).to_numpy() for c in table.column_names}
 
     for batch in batches:
+        if not len(batch):
+            continue
         keys = batch.column(key).to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(np.diff(keys, prepend=keys[:1])) if len(keys) else []
-        for start, stop in zip([0, *starts], [*starts, len(keys)]):
-            if start == stop:
-                continue
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
+        # The first and last group of a batch may reach into its neighbours.
+        inner = np.diff(edges) >= least
+        inner[[0, -1]] = True
+        for start, stop in zip(edges[:-1][inner].tolist(), edges[1:][inner].tolist()):
             if held and keys[start] != last:
-                yield whole()
+                yield from whole()
                 held = []
             last = keys[start]
             held.append(batch.slice(start, stop - start))
     if held:
-        yield whole()
+        yield from whole()

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sessionmart.llm.graph import connected_components, join_labels
 from sessionmart.llm.storage import stored
 from sessionmart.llm.tiles import tile_pairs
+from sessionmart.operators.groups import join_group_values
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -130,7 +131,7 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     owner = (classes.select("h1", "h2", "first", "copies").join(links, "h1", "left").join(components, "h1", "left")
              .withColumn("component", F.coalesce("component", "h1")))
     smallest = owner.groupBy("component").agg(F.min("first").alias("least"))
-    named = owner.join(smallest, "component").select(
+    named = join_group_values(owner, smallest, ["component"]).select(
         "h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "least")
     members = rows.select("key", *[F.when(F.col("usable"), F.col(h)).alias(h) for h in ("h1", "h2")])
     return members.join(named, ["h1", "h2"], "left").select(

@@ -6,11 +6,11 @@ in few bits are linked.
 
 Fingerprints are compared exactly, tile by tile, with exclusive-or and bit
 counts.  Comparing every tile with every other would grow with the square of
-the corpus, so a tile holds only fingerprints that agree in one of
-``distance + 1`` blocks of bits (three at least): two fingerprints within the
-distance must agree in at least one, so no link is lost.  A block value shared by very many
-fingerprints is spread over several tiles, each pair of which is one unit of
-work.  Within a tile, rows are ordered by their number of set bits, and parts
+the corpus, so a tile holds only fingerprints that agree in two of
+``distance + 2`` blocks of bits (six at least): differences within the
+distance leave at least two blocks as they are, so no link is lost.  A pair of
+block values shared by very many fingerprints is spread over several tiles,
+each pair of which is one unit of work.  Within a tile, rows are ordered by their number of set bits, and parts
 whose numbers differ by more than the distance are skipped.
 
 A tile reports which of its fingerprints hang together, one row each, never
@@ -20,6 +20,7 @@ all linked pairs.
 from __future__ import annotations
 
 import sys
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from sessionmart.llm.batches import map_texts, sorted_groups
 from sessionmart.llm.graph import connected_components, join_labels
 from sessionmart.llm.storage import stored
 from sessionmart.llm.tiles import tile_pairs
+from sessionmart.operators.groups import join_group_values
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -91,20 +93,21 @@ def similar_fingerprints(prints: DataFrame, name: str = "fingerprint", distance:
     ``prints`` should hold each fingerprint once.  A tile pair holds about
     twice ``tile_rows`` rows at most.
     """
-    edges = np.linspace(0, 64, max(distance + 1, 3) + 1).astype(int)
-    blocks = F.array(*[F.shiftrightunsigned(F.col("p"), int(a)).bitwiseAND((1 << int(b - a)) - 1)
-                       for a, b in zip(edges, edges[1:])])
-    rows = prints.select(F.col(name).alias("p")).where("p IS NOT NULL").select("p", F.posexplode(blocks).alias("block", "value"))
-    rows = tile_pairs(rows, ["block", "value"], "p", tile_rows)
+    edges = np.linspace(0, 64, max(distance + 2, 6) + 1).astype(int)
+    blocks = [F.shiftrightunsigned("p", int(a)).bitwiseAND((1 << int(b - a)) - 1) for a, b in zip(edges, edges[1:])]
+    width = int(np.diff(edges).max())
+    # The number of the pair of blocks, then both values: 26 bits at most.
+    agreeing = F.array(*[F.shiftleft(F.lit(n).cast("long"), 2 * width) + F.shiftleft(a, width) + b
+                         for n, (a, b) in enumerate(combinations(blocks, 2))])
+    rows = prints.select(F.col(name).alias("p")).where("p IS NOT NULL").select("p", F.explode(agreeing).alias("block"))
+    rows = tile_pairs(rows, ["block"], "p", tile_rows)
     # One long per pair of tiles keeps the sort and the search for group ends cheap.
-    pair = F.shiftleft(F.col("block").cast("long"), 58) + F.shiftleft("value", 36) + F.shiftleft("low", 18) + F.col("high")
+    pair = F.shiftleft("block", 36) + F.shiftleft("low", 18) + F.col("high")
     rows = rows.select("p", "side", pair.alias("tile")).repartition("tile").sortWithinPartitions("tile")
 
     def compare(batches):
-        for _, group in sorted_groups(batches, "tile"):
+        for _, group in sorted_groups(batches, "tile", least=2):
             found = group["p"].view(np.uint64)
-            if len(found) < 2:
-                continue
             first = linked_groups(found, group["side"], distance)
             linked = np.flatnonzero(first != np.arange(len(first)))
             if len(linked):
@@ -123,7 +126,7 @@ def _grouped(documents: DataFrame, key: str, text: str, shingle: int, distance:
     owner = (distinct.join(components, distinct["fingerprint"] == components["node"], "left")
              .select(F.col("fingerprint").alias("p"), "first", F.coalesce("component", "fingerprint").alias("group")))
     smallest = owner.groupBy("group").agg(F.min("first").alias("component"))
-    named = owner.join(smallest, "group").select("p", "group", "component")
+    named = join_group_values(owner, smallest, ["group"]).select("p", "group", "component")
     return prints.join(named, prints["fingerprint"] == named["p"]).drop("p")
 
 
