@@ -19,7 +19,7 @@ receives a large share of one session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionmart.functions.dates import month_label
@@ -73,6 +73,20 @@ def session_facts(channels: DataFrame, timestamps: DataFrame, transactions: Data
     session, or per session and calendar month (column ``month``) when
     ``by_month`` is set.
     """
+    owners, starts, payments = session_parts(channels, timestamps, transactions, by_month)
+    timed = starts.join(payments, "sessionid", "left")
+    joined = owners.join(timed, "sessionid", "left")
+    return joined.select("userid", "sessionid", "channel", *(["month"] if by_month else []), *fact_measures())
+
+
+def session_parts(channels: DataFrame, timestamps: DataFrame, transactions: DataFrame,
+                  by_month: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three tables combined per session, as ``session_facts`` joins them.
+
+    Distinct channel rows with their ``channel_rows`` copies, timestamp groups
+    with their ``ts_rows``, and payments with sums and the number of amounts.
+    Parts of different rows are merged by summing these measures per key.
+    """
     payments = transactions.groupBy("sessionid").agg(
         F.sum("amount").alias("amount_sum"),
         F.sum(net_amount()).alias("net_sum"),
@@ -80,19 +94,19 @@ def session_facts(channels: DataFrame, timestamps: DataFrame, transactions: Data
     )
     grain = [month_label("ts").alias("month")] if by_month else []
     starts = timestamps.groupBy("sessionid", *grain).agg(F.count(F.lit(1)).alias("ts_rows"))
-    owners = session_owners(channels, counted=True)
+    return session_owners(channels, counted=True), starts, payments
 
-    timed = starts.join(payments, "sessionid", "left")
-    joined = owners.join(timed, "sessionid", "left")
+
+def fact_measures() -> list[Column]:
+    """The measures of ``session_facts`` over joined ``session_parts``; what a session lacks is null."""
     weight = F.col("channel_rows") * F.coalesce(F.col("ts_rows"), F.lit(1))
-    return joined.select(
-        "userid", "sessionid", "channel", *(["month"] if by_month else []),
+    return [
         weight.alias("weight"),
         (F.col("amount_sum") * weight).alias("gross"),
         F.when(F.col("amount_rows").isNull(), F.lit(0).cast(MONEY))
          .otherwise(F.col("net_sum") * weight).alias("net"),
         (F.coalesce(F.col("amount_rows"), F.lit(0)) > 0).alias("paid"),
-    )
+    ]
 
 
 def session_owners(channels: DataFrame, counted: bool = False) -> DataFrame:

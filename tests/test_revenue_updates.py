@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionmart.plans.analytics import monthly_channel_revenue
-from sessionmart.plans.revenue_updates import TABLES, apply_load
+from sessionmart.plans.revenue_updates import TABLES, apply_load, revenue_difference
 from sessionmart.sinks.workspace import new_workspace
 from tests.support import bag
 
@@ -56,3 +56,21 @@ def test_failed_load_and_load_without_rows(spark):
     start = spark.createDataFrame([("s", dt.datetime(2024, 5, 6))], TABLES[1])
     moved = apply_load(spark, "second", none[0], start, none[2], table, root).collect()
     assert [tuple(r)[:3] for r in moved] == [("2024-05", "a", 1)]
+
+
+def test_rows_are_dealt_out_by_session_only_when_they_arrive(spark):
+    ws = new_workspace(spark, "revenue_updates")
+    table, root = ws.table("revenue"), ws.table_root("revenue")
+    starts = spark.createDataFrame([("s", dt.datetime(2024, 5, 6)), ("t", None)], TABLES[1])
+    paid = spark.createDataFrame([("s", False, Decimal("2.00"))], TABLES[2])
+    for load in ("first", "second"):
+        channels = spark.createDataFrame([(1, "s", "a")] * 50 + [(2, None, "a")], TABLES[0])
+        got = apply_load(spark, load, channels, starts.limit(0) if load == "second" else starts, paid, table, root, buckets=4)
+    # 100 copies of the session, each with both payments.
+    assert bag(got.collect()) == bag([("2024-05", "a", 1, 1, 1.0, Decimal(400), Decimal(400)), (None, "a", 1, 0, 0.0, None, Decimal(0))])
+
+    arrived = spark.table(f"{table}_channels")
+    assert sorted(r[0] for r in arrived.where("sessionid = 's'").select("channel_rows").collect()) == [50, 50]
+    first, second = [r[0] for r in arrived.groupBy("load").count().select("load").collect()]
+    plan = revenue_difference(spark, second, [first], table)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(" in plan and "Exchange hashpartitioning(sessionid" not in plan
